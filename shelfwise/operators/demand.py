@@ -15,11 +15,17 @@ DEMAND_KEYS = (
     "quarter_name", "first_day_of_month", "first_day_of_quarter",
 )
 SERIES = ("store_region", "product_id")
+# Rows of one series and month differ only in these attributes; they order ties.
+SERIES_TIE_BREAK = ("product_name", "product_brand", "product_category", "supplier_id", "supplier_name")
 MONEY_COLUMNS = ("total_revenue", "avg_transaction_value", "avg_discount_pct", "prev_month_revenue",
                  "prev_quarter_revenue", "mom_revenue_growth_pct", "mom_quantity_growth_pct")
 DEMAND_TRENDS = ("Growing", "Stable", "Declining", "Insufficient Data")
 
 
+def _tie_break():
+    return [F.col(c).asc_nulls_first() for c in SERIES_TIE_BREAK]
+
+
 def _monthly(enriched_sales: DataFrame) -> DataFrame:
     amount = F.col("sale_amount")
     return (enriched_sales.groupBy(*DEMAND_KEYS)
@@ -41,7 +47,7 @@ def sales_demand_metrics_exact(enriched_sales: DataFrame, source_compatible: boo
     Money stays decimal; :func:`publish_demand` casts it for output.
     """
     month = F.col("first_day_of_month")
-    series = Window.partitionBy(*SERIES).orderBy(month.asc_nulls_last())
+    series = Window.partitionBy(*SERIES).orderBy(month.asc_nulls_last(), *_tie_break())
     monthly = _monthly(enriched_sales)
     monthly = monthly.withColumns({
         "prev_month_revenue": F.lag("total_revenue").over(series),
@@ -49,7 +55,7 @@ def sales_demand_metrics_exact(enriched_sales: DataFrame, source_compatible: boo
     })
     if source_compatible:
         in_quarter = (Window.partitionBy(*SERIES, "year", "quarter_number")
-                      .orderBy(F.col("month_number").asc_nulls_last()))
+                      .orderBy(F.col("month_number").asc_nulls_last(), *_tie_break()))
         prev_quarter = F.lag("total_revenue").over(in_quarter)
     else:
         qi = quarter_index(F.col("year"), F.col("quarter_number"))
@@ -105,7 +111,7 @@ def regional_sales_demand(demand_exact: DataFrame, source_compatible: bool = Fal
         rows = (rows.join(F.broadcast(ranks),
                           rows["store_region"].eqNullSafe(ranks["_r"]) & month.eqNullSafe(ranks["_m"]))
                 .drop("_r", "_m"))
-    running = (Window.partitionBy(*SERIES).orderBy(month.asc_nulls_last())
+    running = (Window.partitionBy(*SERIES).orderBy(month.asc_nulls_last(), *_tie_break())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumns({
         "cumulative_revenue": F.sum("total_revenue").over(running),

@@ -38,8 +38,11 @@ def stockout_events(enriched_inventory: DataFrame, text_comparison: bool = False
     """
     q, t = F.col("quantity_available"), F.col("reorder_threshold")
     low = is_low_stock_as_text(q, t) if text_comparison else is_low_stock(q, t)
+    # Versions of one snapshot day are ordered by quantity, highest first, so
+    # the order of a low and a non-low version of the same day is fixed.
     history = (Window.partitionBy(*PAIR)
-               .orderBy(F.col("snapshot_date").asc_nulls_last())
+               .orderBy(F.col("snapshot_date").asc_nulls_last(), q.desc_nulls_first(),
+                        t.asc_nulls_first())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     runs = (enriched_inventory
             .withColumn("_low", low)
@@ -65,7 +68,11 @@ def stockout_trends(events: DataFrame) -> DataFrame:
     and the event's position in the pair's history (ties in start date are open)."""
     start = F.col("stockout_start_date")
     in_month = Window.partitionBy(*PAIR, "stockout_month")
-    history = Window.partitionBy(*PAIR).orderBy(start.asc_nulls_last())
+    # Events starting the same day are ordered by their remaining columns.
+    tie_break = [F.col(c).asc_nulls_first() for c in (*PAIR_ATTRIBUTES, "min_quantity_during_stockout",
+                                                       "reorder_threshold")]
+    history = Window.partitionBy(*PAIR).orderBy(start.asc_nulls_last(),
+                                                F.col("stockout_end_date").asc_nulls_last(), *tie_break)
     return (events.drop("supplier_id")
             .withColumn("stockout_month", month_start(start))
             .withColumn("stockout_year", F.year(start))
