@@ -38,3 +38,19 @@ class RawTables:
         if name in RAW_TABLES:
             return read_raw(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+class RawView:
+    """Raw tables of ``base`` with some tables replaced, e.g. by a new batch or
+    by the rows of the pairs an increment touches."""
+
+    def __init__(self, base, **tables: DataFrame):
+        self._base = base
+        self._tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        if name in self._tables:
+            return self._tables[name]
+        return getattr(self._base, name)
