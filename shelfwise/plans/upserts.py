@@ -24,7 +24,8 @@ def merge_into_partitioned_fact(spark: SparkSession, target: DataFrame, batch: D
     into it, rewriting only the partitions the batch touches."""
     table = f"{run_dir}/table"
     land_partitions(target, table, partition_column)
-    return upsert_partitioned(spark, table, batch, keys, partition_column, f"{run_dir}/staging")
+    merged = upsert_partitioned(spark, table, batch, keys, partition_column, f"{run_dir}/staging")
+    return merged.select(*target.columns)
 
 
 def upsert_fact_shipments(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -16,8 +17,13 @@ def land_partitions(df: DataFrame, path: str, partition_column: str) -> None:
 
     Dynamic overwrite replaces only the partitions present in ``df``; every
     other partition is untouched, so rewriting a date replaces just that date
-    and a rerun of the same batch leaves the same data."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    and a rerun of the same batch leaves the same data.
+
+    Rows are rebalanced on the partition column first, so each partition is
+    written by few tasks into few files; adaptive execution splits a partition
+    that holds a large share of the rows and merges small ones."""
+    (df.hint("rebalance", partition_column)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column).parquet(path))
 
 
@@ -72,3 +78,45 @@ def load_summary(loads: DataFrame) -> DataFrame:
 def totals_per_source(summary: DataFrame) -> DataFrame:
     return summary.groupBy("source").agg(F.sum("rows_loaded").alias("rows_loaded"),
                                          F.count(F.lit(1)).alias("loads"))
+
+
+FILE_IDENTITY = ("_loaded_file", "_loaded_file_size", "_loaded_file_modified")
+
+
+def create_table_for_files(spark: SparkSession, first_file: str, table_path: str) -> bool:
+    """Create the table from the schema of ``first_file`` if absent, with the
+    identity of the source file kept on every loaded row. Never alters it."""
+    if table_exists(spark, table_path):
+        return False
+    (spark.read.parquet(first_file).limit(0)
+     .withColumn("_loaded_file", F.lit(None).cast("string"))
+     .withColumn("_loaded_file_size", F.lit(None).cast("bigint"))
+     .withColumn("_loaded_file_modified", F.lit(None).cast("timestamp"))
+     .write.mode("ignore").parquet(table_path))
+    return True
+
+
+def load_files_by_name(spark: SparkSession, listing: DataFrame, table_path: str) -> list[str]:
+    """Append landed Parquet files to the table, matching columns by name.
+
+    ``listing`` has ``path``, ``size_bytes`` and ``modified_at`` of candidate
+    files. Files already loaded with the same path, size and modification time
+    are skipped; a file's identity lives on its loaded rows, so data and
+    ledger commit together. Missing columns load as NULL and extra columns are
+    ignored. Returns the paths loaded; only file names reach the driver."""
+    table = spark.read.parquet(table_path)
+    loaded = table.select(F.col("_loaded_file").alias("path"), F.col("_loaded_file_size").alias("size_bytes"),
+                          F.col("_loaded_file_modified").alias("modified_at")).distinct()
+    new = listing.select("path", "size_bytes", "modified_at").join(
+        loaded, ["path", "size_bytes", "modified_at"], "left_anti")
+    paths = [r.path for r in new.select("path").collect()]
+    if not paths:
+        return []
+    business = [f for f in table.schema.fields if f.name not in FILE_IDENTITY]
+    rows = spark.read.schema(StructType(business)).parquet(*paths)
+    (rows.select(*[f.name for f in business],
+                 F.col("_metadata.file_path").alias("_loaded_file"),
+                 F.col("_metadata.file_size").alias("_loaded_file_size"),
+                 F.col("_metadata.file_modification_time").alias("_loaded_file_modified"))
+     .write.mode("append").parquet(table_path))
+    return paths
