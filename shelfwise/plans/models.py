@@ -11,9 +11,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import (deliveries, demand, dimensions, enrich, facts, quality, staging,
                                  stockouts, warehouses)
+from shelfwise.operators.broadcast import broadcast_if_bounded
 from shelfwise.sources.raw import RawTables
 
 
@@ -79,19 +81,38 @@ class StarModels:
     def dim_date(self) -> DataFrame:
         return dimensions.dim_date(self.spark)
 
+    # dimensions as join sides: broadcast when their size is within the bound
+    @cached_property
+    def _products_side(self) -> DataFrame:
+        return broadcast_if_bounded(self.dim_products)
+
+    @cached_property
+    def _warehouses_side(self) -> DataFrame:
+        return broadcast_if_bounded(self.dim_warehouses)
+
+    @cached_property
+    def _stores_side(self) -> DataFrame:
+        return broadcast_if_bounded(self.dim_stores)
+
+    @cached_property
+    def _calendar_side(self) -> DataFrame:
+        # One row per calendar day: 4,383 rows.
+        return F.broadcast(self.dim_date)
+
     # enriched facts and facts
     @cached_property
     def enrich_inventory(self) -> DataFrame:
-        return enrich.enrich_inventory(self.stage_inventory, self.dim_products, self.dim_warehouses)
+        return enrich.enrich_inventory(self.stage_inventory, self._products_side, self._warehouses_side)
 
     @cached_property
     def enrich_shipments(self) -> DataFrame:
-        return enrich.enrich_shipments(self.stage_shipments, self.dim_products, self.dim_warehouses,
-                                       self.dim_stores)
+        return enrich.enrich_shipments(self.stage_shipments, self._products_side, self._warehouses_side,
+                                       self._stores_side)
 
     @cached_property
     def enrich_sales(self) -> DataFrame:
-        return enrich.enrich_sales(self.stage_sales, self.dim_products, self.dim_stores, self.dim_date)
+        return enrich.enrich_sales(self.stage_sales, self._products_side, self._stores_side,
+                                   self._calendar_side)
 
     @cached_property
     def fact_inventory(self) -> DataFrame:

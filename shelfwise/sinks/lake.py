@@ -103,7 +103,9 @@ def load_files_by_name(spark: SparkSession, listing: DataFrame, table_path: str)
     files. Files already loaded with the same path, size and modification time
     are skipped; a file's identity lives on its loaded rows, so data and
     ledger commit together. Missing columns load as NULL and extra columns are
-    ignored. Returns the paths loaded; only file names reach the driver."""
+    ignored. A file with no rows leaves no identity and is read again next
+    time, adding nothing. Returns the paths read; only file names reach the
+    driver."""
     table = spark.read.parquet(table_path)
     loaded = table.select(F.col("_loaded_file").alias("path"), F.col("_loaded_file_size").alias("size_bytes"),
                           F.col("_loaded_file_modified").alias("modified_at")).distinct()
