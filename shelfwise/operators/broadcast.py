@@ -1,15 +1,20 @@
-"""Broadcasting a dimension only behind a check of its size.
+"""Broadcasting dimensions only behind a check of their size.
 
 The planner estimates the size of a joined dimension as the product of its
 inputs' sizes, so a small dimension built by a join is rarely broadcast and the
-large fact side is shuffled once per dimension instead. Here a dimension is
-counted first, reading at most ``max_rows + 1`` rows: at or under the bound it
-is broadcast and the fact rows stay where they are; above it the join is left
-to the planner, which sort-merges (adaptive execution splits skewed keys).
+large fact side is shuffled once per dimension instead. Here dimensions are
+counted first, all in one job and reading at most ``max_rows + 1`` rows of
+each: one at or under the bound is broadcast and the fact rows stay where they
+are; one above it is left to the planner, which sort-merges (adaptive execution
+splits skewed keys).
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +22,29 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+def bounded_sizes(dims: Mapping[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, int]:
+    """Row counts of the dimensions, each capped at ``max_rows + 1``, in one job."""
+    counts = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("name"), "rows") for name, df in dims.items()]
+    return {r.name: r.rows for r in reduce(DataFrame.unionByName, counts).collect()}
+
+
+def broadcast_if_bounded(dims: Mapping[str, DataFrame],
+                         max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, DataFrame]:
+    """Each dimension, marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The dimensions are persisted while they are counted, so the job that
+    joins them reuses the counted rows instead of computing them again; a
+    lost block is recomputed from its lineage. Only bounded dimensions stay
+    persisted."""
+    for df in dims.values():
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = bounded_sizes(dims, max_rows)
+    sides = {}
+    for name, df in dims.items():
+        if sizes[name] <= max_rows:
+            sides[name] = F.broadcast(df)
+        else:
+            df.unpersist()
+            sides[name] = df
+    return sides

@@ -82,17 +82,22 @@ class StarModels:
         return dimensions.dim_date(self.spark)
 
     # dimensions as join sides: broadcast when their size is within the bound
+    @cached_property
+    def _join_sides(self) -> dict[str, DataFrame]:
+        return broadcast_if_bounded({"products": self.dim_products, "warehouses": self.dim_warehouses,
+                                     "stores": self.dim_stores})
+
     @cached_property
     def _products_side(self) -> DataFrame:
-        return broadcast_if_bounded(self.dim_products)
+        return self._join_sides["products"]
 
     @cached_property
     def _warehouses_side(self) -> DataFrame:
-        return broadcast_if_bounded(self.dim_warehouses)
+        return self._join_sides["warehouses"]
 
     @cached_property
     def _stores_side(self) -> DataFrame:
-        return broadcast_if_bounded(self.dim_stores)
+        return self._join_sides["stores"]
 
     @cached_property
     def _calendar_side(self) -> DataFrame:

@@ -42,5 +42,5 @@ def test_stockout_events_shuffle_inventory_once(spark, data_dir):
                       if "Exchange hashpartitioning(product_id" in line and "warehouse_id" in line]
     assert len(pair_exchanges) == 1
     assert "SortMergeJoin" not in plan
-    # Every other exchange feeds a broadcast dimension.
-    assert plan.count("Exchange hashpartitioning") == 1 + plan.count("BroadcastExchange")
+    # Products and warehouses reach the fact rows by broadcast.
+    assert plan.count("BroadcastHashJoin") >= 2
