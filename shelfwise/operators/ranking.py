@@ -11,6 +11,9 @@ row's rank is rebuilt from three numbers:
 * the number of rows of its group held by earlier tasks, from a per-task count
   table with at most (tasks + groups) rows, which is broadcast.
 
+The range-partitioned rows are checkpointed so that the row positions and the
+per-task counts come from one and the same partitioning.
+
 The result equals ``rank()``: ties share a rank and the next rank skips.
 """
 
@@ -22,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.workspace import ensure_checkpoint_dir
+
 
 @dataclass(frozen=True)
 class OrderKey:
@@ -52,8 +57,14 @@ def spread_rank(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[O
     ranged = (df.repartitionByRange(num_partitions, *sort_keys) if num_partitions
               else df.repartitionByRange(*sort_keys))
     base = (ranged.sortWithinPartitions(*sort_keys)
-              .withColumn("_rk_task", F.spark_partition_id())
-              .withColumn("_rk_pos", F.monotonically_increasing_id()))
+            .withColumn("_rk_task", F.spark_partition_id())
+            .withColumn("_rk_pos", F.monotonically_increasing_id()))
+    # Both branches below must see the same range partitions: two separately
+    # planned exchanges would each sample their own bounds. The checkpoint
+    # fixes one partitioning (written to the shared checkpoint folder once it
+    # is computed) and both branches read it.
+    ensure_checkpoint_dir(df.sparkSession)
+    base = base.checkpoint(eager=False)
 
     tie = Window.partitionBy("_rk_task", *partition_by, *[k.column for k in order_by])
     tagged = base.withColumn("_rk_tie_first", F.min("_rk_pos").over(tie))

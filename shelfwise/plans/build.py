@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.stockouts import RISK_TIERS
 from shelfwise.plans.models import StarModels
+from shelfwise.sinks.publish import materialize
 from shelfwise.sources.raw import RawTables
 from shelfwise.workspace import Lake
 
@@ -44,8 +45,7 @@ class BuildResult:
 
 def publish(models: StarModels, name: str, path: str) -> DataFrame:
     """Write one model and make downstream models read the written table."""
-    getattr(models, name).write.mode("overwrite").parquet(path)
-    published = models.spark.read.parquet(path)
+    published = materialize(getattr(models, name), name, "table", path)
     models.__dict__[name] = published
     return published
 
@@ -53,7 +53,7 @@ def publish(models: StarModels, name: str, path: str) -> DataFrame:
 def build_star(spark: SparkSession, raw, lake: Lake) -> BuildResult:
     models = StarModels(spark, raw)
     for name in STAGING:
-        getattr(models, name).createOrReplaceTempView(name)
+        materialize(getattr(models, name), name, "view")
     for layer, names in LAYERS:
         for name in names:
             publish(models, name, lake.path(layer, name))

@@ -27,3 +27,14 @@ def test_spread_rank_without_groups(spark):
     ranked = spread_rank(df, [], [OrderKey("v", descending=True)], "r", num_partitions=4)
     got = {r.id: r.r for r in ranked.collect()}
     assert got[4] == 1 and got[3] == 11 and got[0] == 41
+
+
+def test_spread_rank_after_an_upstream_window(spark):
+    # The count branch does not need the lagged column; ranks must still match.
+    df = (spark.range(30000).select(
+        (F.col("id") % 3).cast("string").alias("g"), (F.col("id") % 97).alias("v"), F.col("id"))
+        .withColumn("prev", F.lag("v").over(Window.partitionBy("g").orderBy("id"))))
+    ranked = spread_rank(df, ["g"], [OrderKey("v", descending=True)], "r", num_partitions=13)
+    expected = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
+    got = ranked.select("id", "r").exceptAll(expected.select("id", "r"))
+    assert got.count() == 0 and ranked.count() == 30000
