@@ -20,7 +20,7 @@ MODEL_ORDER = (
     "enrich_inventory", "enrich_shipments", "enrich_sales",
     "fact_inventory", "delivery_metrics", "fact_shipments", "fact_sales",
     "stockout_events", "stockout_events_compat", "stockout_trends", "inventory_optimization",
-    "supplier_stockout_exposure",
+    "stockout_trends_compat", "inventory_optimization_compat", "supplier_stockout_exposure",
     "supplier_performance", "supplier_performance_compat", "carrier_delivery_performance",
     "warehouse_daily_metrics", "warehouse_efficiency",
     "sales_demand_metrics", "sales_demand_metrics_compat", "regional_sales_demand",

@@ -174,6 +174,14 @@ class StarModels:
     def inventory_optimization(self) -> DataFrame:
         return stockouts.inventory_optimization(self.stockout_events)
 
+    @cached_property
+    def stockout_trends_compat(self) -> DataFrame:
+        return stockouts.stockout_trends(self.stockout_events_compat)
+
+    @cached_property
+    def inventory_optimization_compat(self) -> DataFrame:
+        return stockouts.inventory_optimization(self.stockout_events_compat)
+
     @cached_property
     def supplier_performance(self) -> DataFrame:
         return deliveries.supplier_performance(self.delivery_metrics)
@@ -380,6 +388,16 @@ def inventory_optimization(spark: SparkSession, root: str) -> DataFrame:
     return models_at(spark, root).inventory_optimization
 
 
+def stockout_trends_compat(spark: SparkSession, root: str) -> DataFrame:
+    """Stockout trends over events found by the source system's text comparison."""
+    return models_at(spark, root).stockout_trends_compat
+
+
+def inventory_optimization_compat(spark: SparkSession, root: str) -> DataFrame:
+    """Risk tiers over events found by the source system's text comparison."""
+    return models_at(spark, root).inventory_optimization_compat
+
+
 def supplier_performance(spark: SparkSession, root: str) -> DataFrame:
     """Delivery scorecard, rank and tier per supplier."""
     return models_at(spark, root).supplier_performance
