@@ -1,4 +1,4 @@
-"""Raw loads over small files written by the tests."""
+"""Raw loads over small files written by the tests; their rows are made up for the tests."""
 
 import datetime as dt
 

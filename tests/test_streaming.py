@@ -10,6 +10,7 @@ from .helpers import rows_of
 
 
 def test_revenue_stream_counts_repeats_once_across_restart(spark, tmp_path):
+    # The sales rows are made up for the test.
     def sale(tid, ts, amount, extracted):
         return (tid, "ST-1", "P1", 1, amount, 0.0, amount, ts, "sales_x", f"r{tid}{extracted}", extracted, 1)
     d1, d2 = dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 2, 10)
