@@ -3,10 +3,9 @@
 The planner estimates the size of a joined dimension as the product of its
 inputs' sizes, so a small dimension built by a join is rarely broadcast and the
 large fact side is shuffled once per dimension instead. Here dimensions are
-counted first, all in one job and reading at most ``max_rows + 1`` rows of
-each: one at or under the bound is broadcast and the fact rows stay where they
-are; one above it is left to the planner, which sort-merges (adaptive execution
-splits skewed keys).
+counted first, all in one job with partial counts per task: one at or under
+the bound is broadcast and the fact rows stay where they are; one above it is
+left to the planner, which sort-merges (adaptive execution splits skewed keys).
 """
 
 from __future__ import annotations
@@ -22,10 +21,10 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_sizes(dims: Mapping[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, int]:
-    """Row counts of the dimensions, each capped at ``max_rows + 1``, in one job."""
-    counts = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("name"), "rows") for name, df in dims.items()]
+def dimension_sizes(dims: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row counts of the dimensions, in one job."""
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
+              for name, df in dims.items()]
     return {r.name: r.rows for r in reduce(DataFrame.unionByName, counts).collect()}
 
 
@@ -39,7 +38,7 @@ def broadcast_if_bounded(dims: Mapping[str, DataFrame],
     persisted."""
     for df in dims.values():
         df.persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = bounded_sizes(dims, max_rows)
+    sizes = dimension_sizes(dims)
     sides = {}
     for name, df in dims.items():
         if sizes[name] <= max_rows:

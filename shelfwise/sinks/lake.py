@@ -122,3 +122,12 @@ def load_files_by_name(spark: SparkSession, listing: DataFrame, table_path: str)
                  F.col("_metadata.file_modification_time").alias("_loaded_file_modified"))
      .write.mode("append").parquet(table_path))
     return paths
+
+
+def union_shards(spark: SparkSession, listing: DataFrame, first_shard: str, table_path: str) -> list[str]:
+    """Load every listed shard file into one table: the table takes the schema
+    of ``first_shard`` when it is created, repeated rows stay, and files already
+    loaded are skipped. Returns the paths read."""
+    create_table_for_files(spark, first_shard, table_path)
+    return load_files_by_name(spark, listing, table_path)
+
