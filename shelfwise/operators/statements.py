@@ -1,7 +1,7 @@
 """Independent SQL statements of the models, used to test the DataFrame code.
 
 Each model has a ``sql/<model>.sql`` file: one SELECT over the raw tables or
-over upstream models by name. :func:`reference_sql` wraps a model and all models
+over upstream models by name. :func:`model_statement` wraps a model and all models
 before it in one ``WITH`` chain, in dependency order, so the statement runs on
 any SQL engine that has the raw tables as views. Money and rates use integer
 arithmetic in cents and hundredths, so the rounding is exact without relying on
@@ -33,7 +33,7 @@ def model_sql(name: str) -> str:
     return resources.files("shelfwise.operators").joinpath("sql", f"{name}.sql").read_text().strip()
 
 
-def reference_sql(name: str) -> str:
+def model_statement(name: str) -> str:
     """One statement computing ``name`` from the raw tables."""
     upstream = MODEL_ORDER[: MODEL_ORDER.index(name) + 1]
     ctes = ",\n".join(f"{m} AS (\n{model_sql(m)}\n)" for m in upstream)
