@@ -11,7 +11,7 @@ from shelfwise.functions.calendar import month_start
 from shelfwise.functions.delivery import (LATE, ON_TIME, PENDING, delay_in_days,
                                           delivery_status, is_on_time)
 from shelfwise.functions.numeric import as_decimal_count, exact_mean, exact_ratio, to_double
-from shelfwise.operators.ranking import OrderKey, rank_in_window
+from shelfwise.operators.ranking import OrderKey, spread_rank
 
 SUPPLIER_KEYS = ("supplier_id", "supplier_name", "supplier_country")
 PERFORMANCE_TIERS = ("Excellent", "Good", "Needs Improvement", "Poor")
@@ -73,10 +73,9 @@ def supplier_performance(classified: DataFrame, source_compatible: bool = False,
                  F.min("shipment_date").alias("first_shipment_date"),
                  F.max("shipment_date").alias("most_recent_shipment_date"),
                  F.count_distinct(month_start(F.col("shipment_date"))).alias("active_shipping_months")))
-    # One row per supplier: the ranked set is bounded by the supplier count.
-    card = rank_in_window(card, [], [OrderKey("_rate", descending=True,
-                                              nulls_last=not source_compatible)],
-                          "performance_rank")
+    # A global rank: spread over range partitions rather than one task.
+    card = spread_rank(card, [], [OrderKey("_rate", descending=True, nulls_last=not source_compatible)],
+                       "performance_rank")
     result = (card.withColumn("performance_tier", performance_tier(F.col("_rate")))
               .withColumn("on_time_delivery_rate_pct", to_double(F.col("_rate")))
               .withColumn("avg_delay_days", to_double(F.col("_mean_delay")))

@@ -42,13 +42,6 @@ class OrderKey:
         return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
 
 
-def rank_in_window(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[OrderKey],
-                   name: str) -> DataFrame:
-    """Plain window ``rank()``; for groups whose size is bounded by an entity count."""
-    w = Window.partitionBy(*partition_by).orderBy(*[k.sort_order() for k in order_by])
-    return df.withColumn(name, F.rank().over(w))
-
-
 def spread_rank(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[OrderKey],
                 name: str, num_partitions: int | None = None) -> DataFrame:
     """``rank()`` over ``partition_by`` ordered by ``order_by``, spread over many tasks."""

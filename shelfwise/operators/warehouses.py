@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.delivery import LATE, ON_TIME, PENDING
 from shelfwise.functions.numeric import as_decimal_count, exact_mean, exact_ratio, to_double
 from shelfwise.functions.stock import is_low_stock
-from shelfwise.operators.ranking import OrderKey, rank_in_window
+from shelfwise.operators.ranking import OrderKey, spread_rank
 
 WAREHOUSE_KEYS = ("warehouse_id", "warehouse_city", "warehouse_state", "warehouse_region")
 EFFICIENCY_TIERS = ("Excellent", "Good", "Needs Improvement", "Poor")
@@ -108,10 +108,10 @@ def warehouse_efficiency(daily_exact: DataFrame, ordered: bool = True) -> DataFr
                  F.min("snapshot_date").alias("first_observed_date"),
                  F.max("snapshot_date").alias("last_observed_date"),
                  F.count_distinct("snapshot_date").alias("total_days_observed")))
-    # One row per warehouse: the ranked set is bounded by the warehouse count.
-    card = rank_in_window(card, [], [OrderKey("_stockout", nulls_last=True),
-                                     OrderKey("_on_time", descending=True, nulls_last=True)],
-                          "efficiency_rank")
+    # A global rank: spread over range partitions rather than one task.
+    card = spread_rank(card, [], [OrderKey("_stockout", nulls_last=True),
+                                  OrderKey("_on_time", descending=True, nulls_last=True)],
+                       "efficiency_rank")
     result = (card.withColumn("efficiency_tier", efficiency_tier(F.col("_stockout"), F.col("_on_time")))
               .withColumnsRenamed({"_stockout": "avg_stockout_rate_pct",
                                    "_on_time": "avg_on_time_delivery_rate_pct"}))
