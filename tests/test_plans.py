@@ -44,3 +44,18 @@ def test_stockout_events_shuffle_inventory_once(spark, data_dir):
     assert "SortMergeJoin" not in plan
     # Products and warehouses reach the fact rows by broadcast.
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+@pytest.mark.parametrize("name", ("supplier_performance", "warehouse_efficiency", "regional_sales_demand",
+                                  "regional_sales_demand_compat", "stockout_trends", "sales_demand_metrics"))
+def test_no_window_runs_in_a_single_partition(spark, data_dir, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(getattr(models_at(spark, f"{data_dir}/sf0.001"), name))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            # Only the spread rank's per-task counts (one row per range partition) meet in one task.
+            assert "keys=[_rk_task" in lines[i + 1], line
