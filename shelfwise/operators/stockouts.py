@@ -128,26 +128,44 @@ def supplier_stockout_exposure(events: DataFrame) -> DataFrame:
                  F.max("stockout_end_date").alias("latest_stockout_end")))
 
 
-def pairs_of(rows: DataFrame) -> DataFrame:
-    """Distinct (product_id, warehouse_id) pairs, NULL parts included."""
-    return rows.select(*PAIR).distinct()
-
-
-def restrict_to_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Rows whose pair is among ``pairs``; a NULL part matches NULL."""
-    p = pairs.select(*[F.col(c).alias(f"_p_{c}") for c in PAIR])
-    on = [rows[c].eqNullSafe(p[f"_p_{c}"]) for c in PAIR]
-    return rows.join(p, on, "left_semi")
-
-
 def drop_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     p = pairs.select(*[F.col(c).alias(f"_p_{c}") for c in PAIR])
     on = [rows[c].eqNullSafe(p[f"_p_{c}"]) for c in PAIR]
     return rows.join(p, on, "left_anti")
 
 
-def refresh_stockout_events(previous_events: DataFrame, touched_pairs: DataFrame,
-                            recomputed_events: DataFrame) -> DataFrame:
-    """Events after new snapshots arrive: untouched pairs keep their events, and
-    touched pairs take events recomputed over their whole history."""
-    return drop_pairs(previous_events, touched_pairs).unionByName(recomputed_events)
+def recompute_bounds(previous_events: DataFrame, increment: DataFrame) -> DataFrame:
+    """Per pair touched by ``increment``: the date from which its history must be
+    recomputed (``_from``), or NULL for the whole history.
+
+    Events are separated by non-low rows, so an event that starts before the
+    last previous event starting on or before the earliest new date cannot
+    change. Without such an event, every earlier row was non-low and the
+    recomputation starts at the earliest new date. Undated rows sort last and
+    are always recomputed; a pair whose new rows are all undated is recomputed
+    whole."""
+    new = (increment.select(*PAIR, F.col("snapshot_date").cast("date").alias("_d"))
+           .groupBy(*PAIR).agg(F.min("_d").alias("_first_new")))
+    starts = previous_events.select(*[F.col(c).alias(f"_e_{c}") for c in PAIR],
+                                    F.col("stockout_start_date").alias("_start"))
+    on = [new[c].eqNullSafe(starts[f"_e_{c}"]) for c in PAIR] + [starts["_start"] <= new["_first_new"]]
+    last_start = (new.join(starts, on, "left").groupBy(*PAIR, "_first_new")
+                  .agg(F.max("_start").alias("_last_start")))
+    return last_start.select(*PAIR, F.coalesce("_last_start", "_first_new").alias("_from"))
+
+
+def rows_from_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Raw snapshot rows of the bounded pairs at or after their ``_from`` date, undated rows included."""
+    b = bounds.select(*[F.col(c).alias(f"_b_{c}") for c in PAIR], "_from")
+    on = [rows[c].eqNullSafe(b[f"_b_{c}"]) for c in PAIR]
+    day = F.col("snapshot_date").cast("date")
+    return (rows.join(b, on).where(F.col("_from").isNull() | day.isNull() | (day >= F.col("_from")))
+            .select(*rows.columns))
+
+
+def events_before_bounds(previous_events: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Previous events of the bounded pairs that start before their ``_from`` date."""
+    b = bounds.select(*[F.col(c).alias(f"_b_{c}") for c in PAIR], "_from")
+    on = [previous_events[c].eqNullSafe(b[f"_b_{c}"]) for c in PAIR]
+    return (previous_events.join(b, on).where(F.col("stockout_start_date") < F.col("_from"))
+            .select(*previous_events.columns))

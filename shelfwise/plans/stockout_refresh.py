@@ -1,27 +1,32 @@
 """Refreshing stockout events when new snapshot files arrive.
 
-Only product-warehouse pairs present in the increment are recomputed, each over
-its whole history, so a run spanning the old and new files stays one event and
-a late or corrected snapshot revises the events it touches. Pairs the increment
-does not touch keep their published events. The result equals a full rebuild.
+Only product-warehouse pairs present in the increment are recomputed, and each
+only from the start of its last event that began on or before the earliest new
+snapshot, so a run spanning the old and new files stays one event and a late or
+corrected snapshot revises the events it touches, while the history read per
+refresh stays near the new dates. Pairs the increment does not touch, and the
+earlier events of touched pairs, keep their published rows. The result equals a
+full rebuild.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.stockouts import (inventory_optimization, pairs_of, refresh_stockout_events,
-                                           restrict_to_pairs, stockout_trends)
+from shelfwise.operators.stockouts import (PAIR, drop_pairs, events_before_bounds, inventory_optimization,
+                                           recompute_bounds, rows_from_bounds, stockout_trends)
 from shelfwise.plans.models import StarModels
 from shelfwise.sources.raw import RawView
 from shelfwise.workspace import Lake
 
 
-def recompute_touched(spark: SparkSession, raw, increment: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs in ``increment`` and their events over the whole raw history."""
-    touched = pairs_of(increment)
-    history = restrict_to_pairs(raw.inventory_snapshots, touched)
-    return touched, StarModels(spark, RawView(raw, inventory_snapshots=history)).stockout_events
+def refreshed_events(spark: SparkSession, raw, previous_events: DataFrame, increment: DataFrame) -> DataFrame:
+    """Events after ``increment`` landed in ``raw``, recomputing only the tails it can change."""
+    bounds = recompute_bounds(previous_events, increment)
+    tails = rows_from_bounds(raw.inventory_snapshots, bounds)
+    recomputed = StarModels(spark, RawView(raw, inventory_snapshots=tails)).stockout_events
+    untouched = drop_pairs(previous_events, bounds.select(*PAIR))
+    return untouched.unionByName(events_before_bounds(previous_events, bounds)).unionByName(recomputed)
 
 
 def refresh_stockouts(spark: SparkSession, raw, previous_events: DataFrame, increment: DataFrame,
@@ -30,9 +35,8 @@ def refresh_stockouts(spark: SparkSession, raw, previous_events: DataFrame, incr
 
     ``raw`` holds the raw tables after the increment landed; ``previous_events``
     is the published event table, which is read, never overwritten."""
-    touched, recomputed = recompute_touched(spark, raw, increment)
     events_path = lake.path("intermediate", f"stockout_events/{version}")
-    refresh_stockout_events(previous_events, touched, recomputed).write.mode("overwrite").parquet(events_path)
+    refreshed_events(spark, raw, previous_events, increment).write.mode("overwrite").parquet(events_path)
     events = spark.read.parquet(events_path)
     stockout_trends(events).write.mode("overwrite").parquet(lake.path("marts", f"stockout_trends/{version}"))
     (inventory_optimization(events, ordered=False).write.mode("overwrite")

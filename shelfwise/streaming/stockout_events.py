@@ -1,8 +1,9 @@
 """Stockout events maintained as snapshot files stream in.
 
 Every micro-batch appends its raw snapshot rows to the raw landing, then
-recomputes the events of the product-warehouse pairs it touches over their
-whole history and publishes a new version of the event table. A late snapshot
+recomputes the events of the product-warehouse pairs it touches, each from the
+start of its last event at or before the batch's earliest snapshot, and
+publishes a new version of the event table. A late snapshot
 that fills or splits a run therefore revises that run's events. Versions are
 named by batch id, so a replayed batch rewrites its own version from the
 previous one and a restart resumes where the checkpoint stopped.
@@ -13,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.stockouts import EVENT_COLUMNS, refresh_stockout_events
-from shelfwise.plans.stockout_refresh import recompute_touched
+from shelfwise.operators.stockouts import EVENT_COLUMNS
+from shelfwise.plans.models import StarModels
+from shelfwise.plans.stockout_refresh import refreshed_events
 from shelfwise.sinks.lake import table_exists
 from shelfwise.sources.raw import RawView
 
@@ -35,11 +37,10 @@ def _refresh_batch(spark: SparkSession, raw, landing_path: str, events_root: str
         increment = spark.read.parquet(f"{landing_path}/batch_id={batch_id}")
         previous_path = events_version(events_root, batch_id - 1)
         all_raw = RawView(raw, inventory_snapshots=landed)
-        touched, recomputed = recompute_touched(spark, all_raw, increment)
         if batch_id > 0 and table_exists(spark, previous_path):
-            events = refresh_stockout_events(spark.read.parquet(previous_path), touched, recomputed)
+            events = refreshed_events(spark, all_raw, spark.read.parquet(previous_path), increment)
         else:
-            events = recomputed
+            events = StarModels(spark, all_raw).stockout_events
         events.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(events_version(events_root, batch_id))
     return refresh
 
