@@ -30,3 +30,30 @@ def test_revenue_stream_counts_repeats_once_across_restart(spark, tmp_path):
     batch = daily_store_revenue(spark.createDataFrame(all_rows, SALES_SOURCE_SCHEMA))
     assert rows_of(batch) == got
     assert os.path.isdir(checkpoint)
+
+
+def test_shipment_stream_takes_each_file_once_across_restart(spark, tmp_path):
+    # The shipment files are made up for the test, one of them deliberately malformed.
+    import json
+
+    from shelfwise.plans.shipment_ingest import STATE_SCHEMA
+    from shelfwise.streaming.shipment_files import read_landed, start_shipment_stream
+
+    def record(i):
+        return {"shipment_id": f"S{i}", "warehouse_id": "WH-1", "store_id": "ST-1", "product_id": "P1",
+                "quantity_shipped": i, "shipment_date": "2026-07-01", "expected_delivery_date": "2026-07-03",
+                "actual_delivery_date": None, "carrier": "C"}
+    source = tmp_path / "files"
+    (source / "a").mkdir(parents=True)
+    (source / "a" / "shipments_2026-07-01.json").write_text(json.dumps([record(1), record(2)]))
+    (source / "manifest.json").write_text(json.dumps([record(9)]))
+    state = spark.createDataFrame([("2026-06-30", [])], STATE_SCHEMA)
+    landing, checkpoint = str(tmp_path / "landed"), str(tmp_path / "ck")
+    start_shipment_stream(spark, str(source), state, landing, checkpoint).awaitTermination()
+    (source / "b").mkdir()
+    (source / "b" / "shipments_2026-07-02.json").write_text(json.dumps(record(3)))
+    (source / "b" / "shipments_2026-07-03.json").write_text('[{"shipment_id": "S4"')
+    (source / "b" / "shipments_2026-06-29.json").write_text(json.dumps([record(5)]))
+    start_shipment_stream(spark, str(source), state, landing, checkpoint).awaitTermination()
+    got = sorted(r.shipment_id for r in read_landed(spark, landing).collect())
+    assert got == ["S1", "S2", "S3"]
