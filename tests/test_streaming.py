@@ -57,3 +57,26 @@ def test_shipment_stream_takes_each_file_once_across_restart(spark, tmp_path):
     start_shipment_stream(spark, str(source), state, landing, checkpoint).awaitTermination()
     got = sorted(r.shipment_id for r in read_landed(spark, landing).collect())
     assert got == ["S1", "S2", "S3"]
+
+
+def test_stockout_stream_equals_events_over_all_rows(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shelfwise.plans.models import StarModels
+    from shelfwise.sources.raw import RawTables
+    from shelfwise.streaming.stockout_events import (INVENTORY_SOURCE_SCHEMA, latest_events,
+                                                     start_stockout_stream)
+
+    raw = RawTables(spark, f"{data_dir}/sf0.001")
+    rows = raw.inventory_snapshots
+    late = F.col("snapshot_date") >= "2026-04-01"
+    source = tmp_path / "snapshots"
+    landing, events, checkpoint = str(tmp_path / "landed"), str(tmp_path / "events"), str(tmp_path / "ck")
+    for i, part in enumerate((rows.where(~late | late.isNull()), rows.where(late))):
+        part.coalesce(2).write.parquet(str(source / f"arrival={i}"))
+        stream = (spark.readStream.schema(INVENTORY_SOURCE_SCHEMA).option("recursiveFileLookup", "true")
+                  .parquet(str(source)))
+        start_stockout_stream(spark, stream, raw, landing, events, checkpoint).awaitTermination()
+    got = latest_events(spark, events)
+    full = StarModels(spark, raw).stockout_events
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
