@@ -9,12 +9,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm import class_model
+from shelfwise.llm.class_model import score_texts
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_copies import near_copies
 from shelfwise.llm.packing import pack_documents
+from shelfwise.llm.pages import extract_pages
 from shelfwise.llm.quality import judge_quality
 from shelfwise.llm.repeats import remove_repeats
 from shelfwise.llm.token_trees import EDITS, apply_edits, count_tokens
+from shelfwise.llm.toxicity import score_toxicity, train
 
 LANGUAGE_WEIGHTS = {"src/en": 0.55, "src/de": 0.15, "src/fr": 0.15, "src/es": 0.15}
 """Wanted shares of the languages within the collected sources; sources of a language weigh alike."""
@@ -84,3 +88,31 @@ def tokens_after_masking(spark: SparkSession, root: str) -> DataFrame:
     counted = count_tokens(docs, default_tokenizer()).withColumn("n_tokens_before", F.col("n_tokens"))
     edited = apply_edits(counted.withColumn("edits", personal_data_edits("text")).withColumn("n_edits", F.size("edits")), default_tokenizer())
     return edited.select("doc_id", "n_tokens_before", "n_edits", "n_tokens", "n_encoded")
+
+
+def _fold(divisor: int):
+    """A document's fold by its id; one without an id is in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(0))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labels; the rest is held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    seen = docs.where(_fold(3) != 1)
+    labels = read_table(spark, root, "labels").where(_fold(3) != 1).where("toxic is not null")
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    classifiers = train(seen.join(labels.where("toxic = 1"), "doc_id", "left_semi"), seen, prior)
+    scored = score_toxicity(docs, classifiers)
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_pages(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def class_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is to a class-based model of six sevenths of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = score_texts(docs, class_model.train(docs.where(_fold(7) != 2)))
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -24,7 +24,7 @@ WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -118,7 +118,7 @@ def find_words(texts: TextSlice, separators: np.ndarray = WHITE_SPACE) -> Words:
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans; equal bytes give equal hashes."""
     prefix = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=prefix[1:])
+    np.cumsum(BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=prefix[1:])
     return mix((prefix[ends] - prefix[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts])
 
 
