@@ -33,6 +33,9 @@ disqus footer header masthead menu modal nav navbar navigation newsletter notice
 share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo search""".split())
 """Words in classes, ids and roles that mark parts beside the main text."""
 
+HOST_PARTS = 32
+"""Parts in which the pages of a host meet its path, so that no task reads a large host alone."""
+
 # An open tag ends those of the first kind inside the nearest of the second kind.
 _ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -164,6 +167,8 @@ def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     named = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
     votes = named.select("host", "html").mapInArrow(_score, "host string, path string, score double")
     winners = (votes.where("score > 0").groupBy("host", "path").agg(F.sum("score").alias("score"))
-               .groupBy("host").agg(F.max(F.struct("score", "path"))["path"].alias("path")))
+               .groupBy("host").agg(F.max(F.struct("score", "path"))["path"].alias("path"))
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))))
+    parted = named.withColumn("part", F.pmod(F.hash("page_id", "url"), F.lit(HOST_PARTS)))
     schema = f"page_id {named.schema['page_id'].dataType.simpleString()}, url string, text string"
-    return named.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(_extract, schema)
+    return parted.join(winners, ["host", "part"], "left").select("page_id", "url", "html", "path").mapInArrow(_extract, schema)
