@@ -3,7 +3,7 @@
 The planner estimates the size of a joined dimension as the product of its
 inputs' sizes, so a small dimension built by a join is rarely broadcast and the
 large fact side is shuffled once per dimension instead. Here dimensions are
-counted first, all in one job with partial counts per task: one at or under
+measured first, all in one job with partial sums per task: one at or under
 the bound is broadcast and the fact rows stay where they are; one above it is
 left to the planner, which sort-merges (adaptive execution splits skewed keys).
 """
@@ -13,37 +13,25 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension row is a few short strings; a million of them is tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+# What every executor may hold of one dimension, as text.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def dimension_sizes(dims: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Row counts of the dimensions, in one job."""
-    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
-              for name, df in dims.items()]
-    return {r.name: r.rows for r in reduce(DataFrame.unionByName, counts).collect()}
+    """Bytes of the dimensions, written as JSON, in one job."""
+    sizes = [df.agg(F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)).alias("bytes"))
+             .select(F.lit(name).alias("name"), "bytes") for name, df in dims.items()]
+    return {r.name: r.bytes for r in reduce(DataFrame.unionByName, sizes).collect()}
 
 
 def broadcast_if_bounded(dims: Mapping[str, DataFrame],
-                         max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, DataFrame]:
-    """Each dimension, marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The dimensions are persisted while they are counted, so the job that
-    joins them reuses the counted rows instead of computing them again; a
-    lost block is recomputed from its lineage. Only bounded dimensions stay
-    persisted."""
-    for df in dims.values():
-        df.persist(StorageLevel.MEMORY_AND_DISK)
+                         max_bytes: int = MAX_BROADCAST_BYTES) -> dict[str, DataFrame]:
+    """Each dimension, marked for broadcast when it holds at most ``max_bytes``.
+
+    Nothing is kept between jobs: the joins compute these small tables again,
+    and so always see current rows."""
     sizes = dimension_sizes(dims)
-    sides = {}
-    for name, df in dims.items():
-        if sizes[name] <= max_rows:
-            sides[name] = F.broadcast(df)
-        else:
-            df.unpersist()
-            sides[name] = df
-    return sides
+    return {name: F.broadcast(df) if sizes[name] <= max_bytes else df for name, df in dims.items()}

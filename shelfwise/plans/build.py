@@ -61,7 +61,6 @@ def build_star(spark: SparkSession, raw, lake: Lake) -> BuildResult:
     report.write.mode("overwrite").parquet(lake.path("quality", "quality_report"))
     for check in CHECKS:
         getattr(models, check).write.mode("overwrite").parquet(lake.path("quality", check))
-    models.release()
     mart = spark.read.parquet(lake.path("marts", "inventory_optimization"))
     return BuildResult(lake, models, spark.read.parquet(lake.path("quality", "quality_report")),
                        _reorder(mart))

@@ -87,12 +87,6 @@ class StarModels:
         return broadcast_if_bounded({"products": self.dim_products, "warehouses": self.dim_warehouses,
                                      "stores": self.dim_stores})
 
-    def release(self) -> None:
-        """Drop the dimension rows kept in memory for joins; later jobs recompute them."""
-        if "_join_sides" in self.__dict__:
-            for name in ("dim_products", "dim_warehouses", "dim_stores"):
-                self.__dict__[name].unpersist()
-
     @cached_property
     def _products_side(self) -> DataFrame:
         return self._join_sides["products"]

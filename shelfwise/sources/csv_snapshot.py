@@ -27,6 +27,11 @@ METADATA_COLUMNS = ("_source_file_url", "_source_file_modified", "_row_id", "_ex
 STORE_SHEET_COLUMNS = ("store_id", "store_name", "city", "state", "region", "store_open_date")
 
 
+# Standard quoting: a quote inside quotes is doubled, and quoted values may hold
+# line breaks. A file whose header has other columns or another order fails.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+
+
 def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
@@ -35,7 +40,7 @@ def read_csv_snapshot(spark: SparkSession, path: str, columns: Sequence[str],
                       extracted_at: dt.datetime | None = None) -> DataFrame:
     """All CSV files under ``path`` (a folder or glob) with a header, as text."""
     when = extracted_at or dt.datetime.now(dt.timezone.utc)
-    rows = spark.read.schema(text_schema(columns)).option("header", True).csv(path)
+    rows = spark.read.schema(text_schema(columns)).options(**CSV_OPTIONS).csv(path)
     file_path = F.col("_metadata.file_path")
     return rows.select(
         *columns,
@@ -59,7 +64,7 @@ def normalize_sheet(rows: DataFrame, loaded_at: dt.datetime | None = None) -> Da
 def read_store_sheet_export(spark: SparkSession, path: str,
                             loaded_at: dt.datetime | None = None) -> DataFrame:
     """A CSV export of the store sheet."""
-    rows = spark.read.schema(text_schema(STORE_SHEET_COLUMNS)).option("header", True).csv(path)
+    rows = spark.read.schema(text_schema(STORE_SHEET_COLUMNS)).options(**CSV_OPTIONS).csv(path)
     return normalize_sheet(rows, loaded_at)
 
 
@@ -68,4 +73,4 @@ SEED_SCHEMA = "state string, region string"
 
 
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SEED_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(SEED_SCHEMA).options(**CSV_OPTIONS).csv(path)

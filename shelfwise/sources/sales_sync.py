@@ -39,14 +39,15 @@ def cursor_increment(source: DataFrame, cursors: DataFrame, synced: DataFrame) -
     """Source rows at or past their table's cursor that are not yet synced.
 
     ``source`` has ``source_table`` and the business columns, ``cursors`` one
-    row per table, ``synced`` the rows already landed. Cursors are one row per
+    row per table, ``synced`` the rows already landed. A transaction that was
+    corrected later comes again under its id with a later time, and is new. Cursors are one row per
     daily table, bounded by the calendar, and are broadcast."""
     c = F.broadcast(cursors)
     past = F.col("transaction_timestamp") >= F.col("cursor")
     candidates = source.join(c, "source_table").where(past)
     already = (synced.join(c, "source_table").where(past)
-               .select("source_table", "transaction_id").distinct())
-    return (candidates.join(already, ["source_table", "transaction_id"], "left_anti")
+               .select("source_table", "transaction_id", "transaction_timestamp").distinct())
+    return (candidates.join(already, ["source_table", "transaction_id", "transaction_timestamp"], "left_anti")
             .select(*SALES_BUSINESS_COLUMNS, "source_table"))
 
 

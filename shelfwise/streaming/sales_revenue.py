@@ -38,7 +38,7 @@ def daily_store_revenue(sales: DataFrame) -> DataFrame:
 def _merge_batch(spark: SparkSession, table_path: str, staging_root: str):
     def merge(updated: DataFrame, batch_id: int) -> None:
         rows = updated.select(*KEY, "total_transactions", "total_revenue")
-        upsert_partitioned(spark, table_path, rows, KEY, "transaction_date", f"{staging_root}/{batch_id}")
+        upsert_partitioned(spark, table_path, rows, KEY, "transaction_date", f"{staging_root}/{batch_id}", nulls_match=True)
     return merge
 
 

@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.sinks.lake import (create_from_inferred_schema, create_table_for_files, describe_columns,
                                   full_refresh, load_files_by_name)
 from shelfwise.sources.csv_snapshot import normalize_sheet, read_csv_snapshot, read_seed
-from shelfwise.sources.sales_sync import CURSOR_SCHEMA, sync_increment
+from shelfwise.sources.sales_sync import CURSOR_SCHEMA, cursor_increment, sync_increment
 
 from .helpers import rows_of
 
@@ -101,3 +102,20 @@ def test_cursor_sync_is_inclusive_and_repeat_safe(spark, tmp_path):
     assert saved == {"sales_a": dt.datetime(2026, 6, 16), "sales_b": cut}
     again = sync_increment(spark, source, cursors, landing, str(tmp_path / "c2"), "two")
     assert again.count() == 0
+
+
+def test_csv_with_standard_quoting_and_wrong_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('k,v\n1,"5"" pipe, x"\n2,"two\nlines"\n')
+    got = read_csv_snapshot(spark, str(tmp_path / "a.csv"), ["k", "v"]).select("k", "v")
+    assert rows_of(got) == [("1", '5" pipe, x'), ("2", "two\nlines")]
+    (tmp_path / "b.csv").write_text("v,k\nx,1\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv_snapshot(spark, str(tmp_path / "b.csv"), ["k", "v"]).collect()
+
+
+def test_corrected_sales_are_synced_again(spark):
+    source = "transaction_id string, store_id string, product_id string, quantity_sold bigint, unit_price double, discount_pct double, sale_amount double, transaction_timestamp timestamp_ntz, source_table string"
+    row = lambda hour, amount: ("T1", "s", "p", 1, 1.0, 0.0, amount, dt.datetime(2026, 1, 1, hour), "sales_2026_01_01")
+    cursors = spark.createDataFrame([("sales_2026_01_01", dt.datetime(2026, 1, 1, 8))], CURSOR_SCHEMA)
+    found = cursor_increment(spark.createDataFrame([row(8, 1.0), row(9, 2.0)], source), cursors, spark.createDataFrame([row(8, 1.0)], source))
+    assert [r.sale_amount for r in found.collect()] == [2.0]

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+import time
 
 from shelfwise.streaming.sales_revenue import (SALES_SOURCE_SCHEMA, daily_store_revenue, read_revenue,
                                                start_daily_revenue)
+from shelfwise.streaming.shipment_files import shipment_file_stream
 
 from .helpers import rows_of
 
@@ -80,3 +82,15 @@ def test_stockout_stream_equals_events_over_all_rows(spark, data_dir, tmp_path):
     got = latest_events(spark, events)
     full = StarModels(spark, raw).stockout_events
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_files_that_arrive_late_are_read(spark, tmp_path):
+    root, out = tmp_path / "in", str(tmp_path / "out")
+    root.mkdir()
+    for name, age_days in (("shipments_2026-07-09.json", 0), ("shipments_2026-06-30.json", 9)):
+        (root / name).write_text("{}")
+        seen = time.time() - age_days * 86_400
+        os.utime(root / name, (seen, seen))
+        (shipment_file_stream(spark, str(root)).select("path").writeStream.format("parquet")
+         .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start(out).awaitTermination())
+    assert spark.read.parquet(out).count() == 2
