@@ -144,7 +144,7 @@ def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
 def _add(text_at: int, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [f for texts in text_slices(batch.column(text_at)) for f in fingerprints(texts)]
+            found = [f for texts in text_slices(batch.column(text_at), 1 << 19) for f in fingerprints(texts)]
             yield pa.record_batch([*batch.columns, pa.array(found, pa.string())], names)
     return run
 
