@@ -49,16 +49,19 @@ def check_accepted_values(df: DataFrame, model: str, column: str, values: Sequen
                     _text(c).alias("value"), "occurrences"))
 
 
-def check_relationships(child: DataFrame, model: str, column: str, parent: DataFrame,
-                        parent_column: str) -> DataFrame:
-    """Non-NULL child keys with no parent row, with the child rows holding each."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
-    c = F.col(column)
-    return (child.where(c.isNotNull())
-            .join(keys, c == F.col("_parent_key"), "left_anti")
-            .groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
-            .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                    _text(c).alias("value"), "occurrences"))
+def check_relationships(child: DataFrame, model: str,
+                        parents: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Non-NULL child keys with no parent row, with the child rows holding each.
+
+    ``parents`` lists (child column, parent, parent column). The child is read
+    once: its keys are counted per column, and only distinct keys meet the parents'."""
+    keys = F.array(*[F.struct(F.lit(c).alias("column_name"), _text(F.col(c)).alias("value")) for c, _, _ in parents])
+    counts = (child.select(F.inline(keys)).where(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("occurrences")))
+    known = _union([parent.select(F.lit(c).alias("column_name"), _text(F.col(key)).alias("value"))
+                    for c, parent, key in parents])
+    return (counts.join(known, ["column_name", "value"], "left_anti")
+            .select(F.lit(model).alias("model"), "column_name", "value", "occurrences"))
 
 
 @dataclass(frozen=True)
@@ -224,10 +227,13 @@ def quality_report(models: Mapping[str, DataFrame],
         for c in t.unique:
             repeated = check_unique(df, model, c).agg(F.count(F.lit(1)).alias("failures"))
             frames.append(_labelled(repeated, model, c, "unique"))
-        for c, parent, parent_col in t.relationships:
-            orphans = (check_relationships(df, model, c, models[parent], parent_col)
-                       .agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")))
-            frames.append(_labelled(orphans, model, c, "relationships"))
+        if t.relationships:
+            orphans = check_relationships(df, model, [(c, models[parent], key) for c, parent, key in t.relationships])
+            columns = [c for c, _, _ in t.relationships]
+            totals = orphans.agg(*[F.coalesce(F.sum(F.when(F.col("column_name") == c, F.col("occurrences"))), F.lit(0)).alias(c)
+                                   for c in columns])
+            frames.append(totals.unpivot([], columns, "column_name", "failures")
+                          .select(F.lit(model).alias("model"), "column_name", F.lit("relationships").alias("check"), "failures"))
     return _union(frames).withColumn("failures", F.col("failures").cast("bigint"))
 
 

@@ -59,3 +59,9 @@ def test_no_window_runs_in_a_single_partition(spark, data_dir, name):
         if "Exchange SinglePartition" in line:
             # Only the spread rank's per-task counts (one row per range partition) meet in one task.
             assert "keys=[_rk_task" in lines[i + 1], line
+
+
+def test_relationships_scan_each_fact_once(models):
+    scans = [line for line in plan_text(models.check_relationships).splitlines() if "FileScan" in line]
+    assert sum("transaction_timestamp" in line for line in scans) == 1
+    assert sum("expected_delivery_date" in line for line in scans) == 1

@@ -38,10 +38,18 @@ def test_relationships_report_orphans_as_text(spark):
                                   "product_id string, transaction_date date")
     dates = spark.createDataFrame([(dt.date(2026, 1, 1),)], "date_day date")
     products = spark.createDataFrame([("P1",)], "product_id string")
-    assert rows_of(quality.check_relationships(child, "fact_sales", "transaction_date", dates, "date_day")) == [
-        ("fact_sales", "transaction_date", "2027-01-01", 1)]
-    assert rows_of(quality.check_relationships(child, "fact_sales", "product_id", products, "product_id")) == [
-        ("fact_sales", "product_id", "P9", 1)]
+    parents = [("transaction_date", dates, "date_day"), ("product_id", products, "product_id")]
+    assert rows_of(quality.check_relationships(child, "fact_sales", parents)) == [
+        ("fact_sales", "product_id", "P9", 1), ("fact_sales", "transaction_date", "2027-01-01", 1)]
+
+
+def test_report_counts_orphans_of_each_column(spark):
+    child = spark.createDataFrame([("P9", "ST-1"), ("P9", "ST-1"), (None, "ST-1")], "product_id string, store_id string")
+    models = {"sales": child, "products": spark.createDataFrame([("P1",)], "product_id string"),
+              "stores": spark.createDataFrame([("ST-1",)], "store_id string")}
+    tests = {"sales": quality.ModelTests(relationships=(("product_id", "products", "product_id"), ("store_id", "stores", "store_id")))}
+    assert rows_of(quality.quality_report(models, tests)) == [
+        ("sales", "product_id", "relationships", 2), ("sales", "store_id", "relationships", 0)]
 
 
 def test_report_has_every_declared_assertion(spark, data_dir):
