@@ -141,13 +141,19 @@ def recompute_bounds(previous_events: DataFrame, increment: DataFrame) -> DataFr
     Events are separated by non-low rows, so an event that starts before the
     last previous event starting on or before the earliest new date cannot
     change. Without such an event, every earlier row was non-low and the
-    recomputation starts at the earliest new date. Undated rows sort last and
+    recomputation starts at the earliest new date. Two events may share a day, on
+    which one ends and the next starts; a recomputation never starts on such a
+    day, but with the first of these events. Undated rows sort last and
     are always recomputed; a pair whose new rows are all undated is recomputed
     whole."""
     new = (increment.select(*PAIR, F.col("snapshot_date").cast("date").alias("_d"))
            .groupBy(*PAIR).agg(F.min("_d").alias("_first_new")))
     starts = previous_events.select(*[F.col(c).alias(f"_e_{c}") for c in PAIR],
-                                    F.col("stockout_start_date").alias("_start"))
+                                    F.col("stockout_start_date").alias("_start"), F.col("stockout_end_date").alias("_end"))
+    earlier = (Window.partitionBy(*[f"_e_{c}" for c in PAIR]).orderBy(F.unix_date("_start"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    starts = (starts.where(F.col("_start").isNotNull()).withColumn("_reached", F.max("_end").over(earlier))
+              .where(F.col("_reached").isNull() | (F.col("_reached") < F.col("_start"))))
     on = [new[c].eqNullSafe(starts[f"_e_{c}"]) for c in PAIR] + [starts["_start"] <= new["_first_new"]]
     last_start = (new.join(starts, on, "left").groupBy(*PAIR, "_first_new")
                   .agg(F.max("_start").alias("_last_start")))

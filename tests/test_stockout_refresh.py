@@ -1,9 +1,12 @@
 """Refreshing stockout events from an increment equals recomputing them whole,
 whichever rows arrive late."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators.stockouts import recompute_bounds
 from shelfwise.plans.models import StarModels
 from shelfwise.plans.stockout_refresh import refreshed_events
 from shelfwise.sources.raw import RawTables, RawView
@@ -28,3 +31,14 @@ def test_refresh_equals_full_rebuild(spark, data_dir, name):
     refreshed = refreshed_events(spark, raw, previous, increment)
     full = StarModels(spark, raw).stockout_events
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
+
+
+def test_recomputation_never_starts_on_a_day_shared_by_two_events(spark):
+    day = lambda d: dt.date(2026, 1, d)
+    # Made up for the test: runs that end and start on the 5th and again on the 8th.
+    runs = [("P1", "W1", day(1), day(2)), ("P1", "W1", day(4), day(5)), ("P1", "W1", day(5), day(8)), ("P1", "W1", day(8), day(9)),
+            ("P2", "W1", day(1), day(2)), ("P2", "W1", day(4), day(5))]
+    events = spark.createDataFrame(runs, "product_id string, warehouse_id string, stockout_start_date date, stockout_end_date date")
+    new = spark.createDataFrame([("P1", "W1", day(10)), ("P2", "W1", day(10)), ("P3", "W1", day(10))],
+                                "product_id string, warehouse_id string, snapshot_date date")
+    assert {r.product_id: r._from for r in recompute_bounds(events, new).collect()} == {"P1": day(4), "P2": day(4), "P3": day(10)}
