@@ -130,11 +130,11 @@ def regional_sales_demand(demand_exact: DataFrame, source_compatible: bool = Fal
     return result.orderBy("store_region", month.desc(), "product_revenue_rank_in_region")
 
 
-def approx_active_stores(enriched_sales: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_active_stores(enriched_sales: DataFrame, log2_buckets: int = 12) -> DataFrame:
     """Approximate distinct stores per region, product and month.
 
-    Each group keeps a HyperLogLog++ sketch merged across tasks instead of the
-    exact set of stores, so memory per group stays bounded however hot the
-    product."""
+    Each group keeps a HyperLogLog sketch merged across tasks instead of the
+    exact set of stores. A sketch holds a few bytes per store while those are few
+    and never more than its buckets; with 4096 of them the standard error is 1.6%."""
     return (enriched_sales.groupBy("store_region", "product_id", "first_day_of_month")
-            .agg(F.approx_count_distinct("store_id", relative_error).alias("approx_active_stores")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("store_id", F.lit(log2_buckets))).alias("approx_active_stores")))
