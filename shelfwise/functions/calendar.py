@@ -36,10 +36,6 @@ def weekday_from_sunday(d: Column) -> Column:
     return F.dayofweek(d) - 1
 
 
-def days_between(start: Column, end: Column) -> Column:
-    """``end - start`` in days."""
-    return F.datediff(end, start)
-
 
 def calendar_columns(d: Column) -> dict[str, Column]:
     """The attributes of one calendar day, in the date dimension's column order."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.delivery import LATE, ON_TIME, PENDING
 from shelfwise.functions.numeric import as_decimal_count, exact_mean, exact_ratio, to_double
-from shelfwise.functions.stock import is_low_stock
+from shelfwise.functions.stock import is_low_stock, is_low_stock_as_text
 from shelfwise.operators.ranking import OrderKey, spread_rank
 
 WAREHOUSE_KEYS = ("warehouse_id", "warehouse_city", "warehouse_state", "warehouse_region")
@@ -22,9 +22,9 @@ SHIPPING_COUNTS = ("total_shipments", "total_quantity_shipped", "on_time_shipmen
                    "late_shipments", "pending_shipments")
 
 
-def _daily_stock(enriched_inventory: DataFrame) -> DataFrame:
+def _daily_stock(enriched_inventory: DataFrame, text_comparison: bool) -> DataFrame:
     q, t = F.col("quantity_available"), F.col("reorder_threshold")
-    stocked_out = F.count_if(is_low_stock(q, t))
+    stocked_out = F.count_if(is_low_stock_as_text(q, t) if text_comparison else is_low_stock(q, t))
     tracked = F.count(F.lit(1))
     return (enriched_inventory.groupBy(*WAREHOUSE_KEYS, "snapshot_date")
             .agg(F.sum(q).alias("total_quantity_available"),
@@ -37,10 +37,10 @@ def _daily_stock(enriched_inventory: DataFrame) -> DataFrame:
                  .alias("stock_utilisation_ratio")))
 
 
-def _daily_shipping(classified_shipments: DataFrame) -> DataFrame:
+def _daily_shipping(classified_shipments: DataFrame, delay_reversed: bool) -> DataFrame:
     status = F.col("delivery_status")
     on_time, late = F.count_if(status == ON_TIME), F.count_if(status == LATE)
-    delay = F.col("delay_in_days")
+    delay = -F.col("delay_in_days") if delay_reversed else F.col("delay_in_days")
     return (classified_shipments.groupBy("warehouse_id", F.col("shipment_date").alias("snapshot_date"))
             .agg(F.count("shipment_id").alias("total_shipments"),
                  F.sum("quantity_shipped").alias("total_quantity_shipped"),
@@ -53,13 +53,16 @@ def _daily_shipping(classified_shipments: DataFrame) -> DataFrame:
 
 
 def warehouse_daily_metrics_exact(enriched_inventory: DataFrame,
-                                  classified_shipments: DataFrame) -> DataFrame:
+                                  classified_shipments: DataFrame,
+                                  source_compatible: bool = False) -> DataFrame:
     """Daily metrics with rates kept as exact decimals, for further aggregation.
 
     One row per warehouse and snapshot day; shipping days without a snapshot
-    are dropped, and snapshot days without shipping get zero counts."""
-    daily = _daily_stock(enriched_inventory).join(
-        _daily_shipping(classified_shipments), ["warehouse_id", "snapshot_date"], "left")
+    are dropped, and snapshot days without shipping get zero counts.
+    ``source_compatible`` compares stock levels as text and counts a delay from
+    the actual to the expected date, as the source system does."""
+    daily = _daily_stock(enriched_inventory, source_compatible).join(
+        _daily_shipping(classified_shipments, source_compatible), ["warehouse_id", "snapshot_date"], "left")
     zeros = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in SHIPPING_COUNTS}
     return (daily.withColumns(zeros)
             .select(*WAREHOUSE_KEYS, "snapshot_date", "total_quantity_available",
@@ -87,11 +90,12 @@ def efficiency_tier(stockout: Column, on_time: Column) -> Column:
             .otherwise(F.lit("Poor")))
 
 
-def warehouse_efficiency(daily_exact: DataFrame, ordered: bool = True) -> DataFrame:
+def warehouse_efficiency(daily_exact: DataFrame, ordered: bool = True, source_compatible: bool = False) -> DataFrame:
     """Scorecard per warehouse from its daily metrics.
 
     Rates are plain means of the rounded daily rates, so a day counts the same
-    whatever its volume."""
+    whatever its volume. ``source_compatible`` ranks a warehouse without an
+    on-time rate before others of its stockout rate."""
     shipped = F.col("total_shipments")
     card = (daily_exact.groupBy(*WAREHOUSE_KEYS)
             .agg(exact_mean(F.col("daily_stockout_rate_pct")).alias("_stockout"),
@@ -110,7 +114,7 @@ def warehouse_efficiency(daily_exact: DataFrame, ordered: bool = True) -> DataFr
                  F.count_distinct("snapshot_date").alias("total_days_observed")))
     # A global rank: spread over range partitions rather than one task.
     card = spread_rank(card, [], [OrderKey("_stockout", nulls_last=True),
-                                  OrderKey("_on_time", descending=True, nulls_last=True)],
+                                  OrderKey("_on_time", descending=True, nulls_last=not source_compatible)],
                        "efficiency_rank")
     result = (card.withColumn("efficiency_tier", efficiency_tier(F.col("_stockout"), F.col("_on_time")))
               .withColumnsRenamed({"_stockout": "avg_stockout_rate_pct",

@@ -3,17 +3,20 @@ creation from landed files, and the load summary."""
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.sinks.lake import (create_from_inferred_schema, describe_columns, full_refresh,
-                                  load_summary)
+                                  load_summary, totals_per_source)
 from shelfwise.sources.csv_snapshot import METADATA_COLUMNS, SNAPSHOT_COLUMNS, normalize_sheet
 from shelfwise.sources.raw import read_raw, table_path
 from shelfwise.workspace import new_run_dir
 
+log = logging.getLogger(__name__)
+
 LANDED_RAW_TABLES = ("inventory_snapshots", "sales_transactions", "shipments_landed", "products",
                      "suppliers", "warehouses", "stores")
 
@@ -98,5 +101,12 @@ def load_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, root: str) -> DataFrame:
-    """Rows loaded per raw load with a status; zero-row loads are warnings."""
-    return load_summary(load_counts(spark, root))
+    """Rows loaded per raw load with a status; zero-row loads are warnings.
+
+    The totals of each source are logged."""
+    path = f"{new_run_dir(spark, 'load-report')}/loads"
+    load_summary(load_counts(spark, root)).write.parquet(path)
+    summary = spark.read.parquet(path)
+    for total in totals_per_source(summary).orderBy("source").collect():
+        log.info("%s: %d rows in %d loads", total.source, total.rows_loaded, total.loads)
+    return summary

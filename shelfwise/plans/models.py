@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import (deliveries, demand, dimensions, enrich, facts, quality, staging,
-                                 stockouts, warehouses)
+                                 stockouts, turnover, warehouses)
 from shelfwise.operators.broadcast import broadcast_if_bounded
 from shelfwise.sources.raw import RawTables
 
@@ -194,6 +194,11 @@ class StarModels:
     def warehouse_efficiency(self) -> DataFrame:
         return warehouses.warehouse_efficiency(self.warehouse_daily_metrics_exact)
 
+    @cached_property
+    def warehouse_efficiency_compat(self) -> DataFrame:
+        daily = warehouses.warehouse_daily_metrics_exact(self.enrich_inventory, self.delivery_metrics, source_compatible=True)
+        return warehouses.warehouse_efficiency(daily, source_compatible=True)
+
     @cached_property
     def regional_sales_demand(self) -> DataFrame:
         return demand.regional_sales_demand(self.sales_demand_metrics_exact)
@@ -211,6 +216,11 @@ class StarModels:
     def supplier_stockout_exposure(self) -> DataFrame:
         return stockouts.supplier_stockout_exposure(self.stockout_events)
 
+    @cached_property
+    def regional_stock_turnover(self) -> DataFrame:
+        return turnover.regional_stock_turnover(self.raw.inventory_snapshots, self.stage_sales, self.dim_warehouses,
+                                                self.dim_stores)
+
     @cached_property
     def approx_active_stores(self) -> DataFrame:
         return demand.approx_active_stores(self.enrich_sales)
@@ -244,9 +254,9 @@ class StarModels:
     @cached_property
     def check_relationships(self) -> DataFrame:
         return quality._union([
-            quality.check_relationships(self.model(m), m, c, self.model(parent), parent_col)
-            for m in quality.RELATIONSHIP_MODELS
-            for c, parent, parent_col in quality.DECLARED_TESTS[m].relationships])
+            quality.check_relationships(self.model(m), m, [
+                (c, self.model(parent), key) for c, parent, key in quality.DECLARED_TESTS[m].relationships])
+            for m in quality.RELATIONSHIP_MODELS])
 
     @cached_property
     def quality_report(self) -> DataFrame:
@@ -458,6 +468,16 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     return models_at(spark, root).check_accepted_values
 
 
+def warehouse_efficiency_compat(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse scorecard as the source system codes it, to reconcile the two."""
+    return models_at(spark, root).warehouse_efficiency_compat
+
+
+def regional_stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Stock held against units sold per region, product and month."""
+    return models_at(spark, root).regional_stock_turnover
+
+
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Child keys without a parent across the star schema."""
     return models_at(spark, root).check_relationships

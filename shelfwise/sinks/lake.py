@@ -58,14 +58,6 @@ def describe_columns(spark: SparkSession, table_name: str, path: str) -> DataFra
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
-def align_by_name(df: DataFrame, target_columns: list[tuple[str, str]]) -> DataFrame:
-    """Match ``df`` to the target columns by name, ignoring case: missing columns
-    are NULL, extra columns are dropped, types are cast to the target's."""
-    by_lower = {c.lower(): c for c in df.columns}
-    return df.select(*[
-        (F.col(by_lower[name.lower()]) if name.lower() in by_lower else F.lit(None)).cast(dtype).alias(name)
-        for name, dtype in target_columns])
-
 
 def load_summary(loads: DataFrame) -> DataFrame:
     """Rows per load with a status, from ``(source, table_name, stage_path, rows_loaded)``.
@@ -130,4 +122,3 @@ def union_shards(spark: SparkSession, listing: DataFrame, first_shard: str, tabl
     loaded are skipped. Returns the paths read."""
     create_table_for_files(spark, first_shard, table_path)
     return load_files_by_name(spark, listing, table_path)
-

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import deliveries, demand, stockouts, warehouses
+from shelfwise.operators import deliveries, demand, stockouts, turnover, warehouses
 
 D = dt.date
 
@@ -129,6 +129,39 @@ def test_warehouse_rates_are_means_of_daily_rates(spark):
             card.avg_daily_shipments, card.total_days_observed) == (66.67, 4, 2.0, 3)
 
 
+def test_warehouse_scorecard_as_coded(spark):
+    rows = [("P1", "WH-1", D(2026, 3, 1), 9, 10), ("P2", "WH-1", D(2026, 3, 1), 100, 20), ("P3", "WH-1", D(2026, 3, 1), None, 20),
+            ("P1", "WH-2", D(2026, 3, 1), 100, 20), ("P2", "WH-2", D(2026, 3, 1), 30, 20), ("P3", "WH-2", D(2026, 3, 1), 30, 20)]
+    ship = [("S1", "S", "S", "X", "C", "WH-1", 1, D(2026, 3, 1), D(2026, 3, 5), D(2026, 3, 2)),
+            ("S2", "S", "S", "X", "C", "WH-1", 1, D(2026, 3, 1), D(2026, 3, 5), D(2026, 3, 9))]
+    daily = warehouses.warehouse_daily_metrics_exact(_inventory(spark, rows), _shipments(spark, ship), source_compatible=True)
+    cards = {c.warehouse_id: c for c in warehouses.warehouse_efficiency(daily, source_compatible=True).collect()}
+    one, two = cards["WH-1"], cards["WH-2"]
+    # As text only '100' is at or before '20'; the early delivery is the one counted as delayed.
+    assert (one.max_products_stocked_out_in_a_day, one.avg_stockout_rate_pct, one.avg_delay_days) == (1, 33.33, 3.0)
+    assert (one.avg_on_time_delivery_rate_pct, two.avg_on_time_delivery_rate_pct) == (50.0, None)
+    assert (two.efficiency_rank, one.efficiency_rank) == (1, 2)
+
+
+def test_regional_stock_turnover(spark):
+    early, late = dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 3)
+    snapshots = spark.createDataFrame(
+        [("P1", "WH-1", "2026-03-01", "10.0", early), ("P1", "WH-1", "2026-03-01", "9", late), ("P1", "WH-1", "2026-03-01", "12", late),
+         ("P1", "WH-1", "2026-03-02", "20", early), ("P1", "WH-2", "2026-03-09", "4", early), ("P1", "WH-9", "2026-03-09", "5", early),
+         ("P2", "WH-1", "2026-03-01", "0", early), (None, "WH-1", "2026-03-01", "7", early), ("P1", "WH-1", "2026-03-03", None, early)],
+        "product_id string, warehouse_id string, snapshot_date string, quantity_available string, _source_file_modified timestamp")
+    sales = spark.createDataFrame(
+        [("P1", "ST-1", 30, D(2026, 3, 5)), ("P1", "ST-1", None, D(2026, 3, 6)), ("P1", "ST-1", 5, D(2026, 4, 1)),
+         ("P1", None, 2, D(2026, 3, 1)), ("P2", "ST-1", 3, D(2026, 3, 1)), (None, "ST-1", 3, D(2026, 3, 1))],
+        "product_id string, store_id string, quantity_sold bigint, transaction_date date")
+    places = spark.createDataFrame([("WH-1", "West"), ("WH-1", "West"), ("WH-2", "West")], "warehouse_id string, warehouse_region string")
+    stores = spark.createDataFrame([("ST-1", "West"), ("ST-1", "West")], "store_id string, store_region string")
+    result = turnover.regional_stock_turnover(snapshots, sales, places, stores)
+    assert {(r.region, r.product_id, r.month.month): (r.average_stock, r.units_sold, r.stock_turnover) for r in result.collect()} == {
+        ("West", "P1", 3): (20.0, 30, 1.5), ("West", "P1", 4): (None, 5, None), ("West", "P2", 3): (0.0, 3, None),
+        (None, "P1", 3): (5.0, 2, 0.4)}
+
+
 def _sales(spark, rows):
     schema = ("transaction_id string, store_id string, product_id string, quantity_sold bigint, "
               "unit_price decimal(10,2), discount_pct decimal(5,4), sale_amount decimal(10,2), "
