@@ -58,7 +58,7 @@ def load_tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
 class Encoder:
     """Encodes slices of texts; keeps the ids of up to ``capacity`` pieces."""
 
-    def __init__(self, path: str, capacity: int = 400_000):
+    def __init__(self, path: str, capacity: int):
         self.tokenizer, self.sizes = load_tokenizer(path)
         self.capacity = capacity
         self._forget()
@@ -127,11 +127,11 @@ class Encoder:
         return ids, ends[first]
 
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[tuple[str, int], Encoder] = {}
 
 
-def encoder(path: str) -> Encoder:
+def encoder(path: str, capacity: int = 400_000) -> Encoder:
     """The process's encoder for a tokenizer file; tasks that follow each other share it."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    if (path, capacity) not in _encoders:
+        _encoders[path, capacity] = Encoder(path, capacity)
+    return _encoders[path, capacity]

@@ -20,6 +20,10 @@ from shelfwise.llm.encoding import encoder
 from shelfwise.llm.words import TextSlice, text_slices
 
 LEAF_PIECES = 32
+SLICE_BYTES = 1 << 20
+KNOWN_PIECES = 100_000
+"""Bytes of text encoded at once, and encoded pieces kept. Workers that count tokens and
+apply edits run side by side in a task, so each holds little."""
 
 EDITS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("length", T.IntegerType()),
                                   T.StructField("replacement", T.StringType())]))
@@ -62,10 +66,10 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 
 def _build(path: str, text_at: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoder(path)
+        tokenizer = encoder(path, KNOWN_PIECES)
         for batch in batches:
             sizes, trees = [], []
-            for texts in text_slices(batch.column(text_at), 1 << 22):
+            for texts in text_slices(batch.column(text_at), SLICE_BYTES):
                 characters, tokens, first = _leaves(tokenizer, texts)
                 for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
                     starts = np.arange(0, b - a, LEAF_PIECES)
@@ -102,7 +106,7 @@ def touched_leaves(ends: np.ndarray, edits: list[dict]) -> list[tuple[range, lis
 
 def _apply(path: str, names: list[str], text: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoder(path)
+        tokenizer = encoder(path, KNOWN_PIECES)
         for batch in batches:
             data = {c: batch.column(c).to_pylist() for c in (text, "edits")}
             sizes, trees = ([x.values.to_numpy()[a:b].astype(np.int64) for a, b in zip(x.offsets.to_numpy()[:-1], x.offsets.to_numpy()[1:])]
