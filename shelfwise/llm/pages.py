@@ -4,8 +4,8 @@
    clutter, and names the best by its path of tags and classes, with numbers in
    classes left out.
 2. Spark adds up the scores of each path over all pages of a host.
-3. Each page is read again at its host's winning path; a page without it is read
-   at its own best container.
+3. Each page is read again at its host's winning path; a page without it, or with
+   only a small part of its text there, is read at its own best container.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ share sharing sidebar social sponsor sponsored subscribe toolbar widget compleme
 HOST_PARTS = 32
 """Parts in which the pages of a host meet its path, so that no task reads a large host alone."""
 
+PARAGRAPH = 200
+"""A page's own best text of this length, or of what is usual on its host, is not given up for one less than half as long."""
+
 # An open tag ends those of the first kind inside the nearest of the second kind.
 _ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -111,19 +114,49 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], int, bool, str]]:
             yield *state[0], html[at:]
 
 
+def _in_article(path: tuple[str, ...]) -> bool:
+    return any(step.split(".")[0] == "article" for step in path)
+
+
 def best_container(blocks: list[tuple]) -> tuple[str, float]:
-    """The path with the most text of its own, less what links hold there, and its score.
+    """The path of the main text, and how much text it has, less what links hold there.
 
-    Text counts in full for its container and by half for the one around it, so
-    that an article in several sections wins as a whole."""
-    scores: dict[tuple[str, ...], float] = {}
+    Text counts in full for its container and by half for the one around it. From the
+    best of them the text grows to each container around it that adds to the article:
+    one within an article, one with text of its own, such as a headline, or one that
+    holds further large parts. The page itself must add mainly text of its own."""
+    own: dict[tuple[str, ...], list[int]] = {}  # lengths outside and inside of links
     for path, _, linked, text in blocks:
-        length = len(text.strip()) * (-1 if linked else 1)
+        length = len(text.strip())
         if length:
-            scores[path] = scores.get(path, 0) + length
-            scores[path[:-1]] = scores.get(path[:-1], 0) + length * 0.5
+            own.setdefault(path, [0, 0])[linked] += length
+    scores: dict[tuple[str, ...], float] = {}
+    whole: dict[tuple[str, ...], list[int]] = {}
+    for path, (plain, links) in own.items():
+        scores[path] = scores.get(path, 0) + plain - links
+        scores[path[:-1]] = scores.get(path[:-1], 0) + (plain - links) * 0.5
+        for depth in range(len(path) + 1):
+            sums = whole.setdefault(path[:depth], [0, 0])
+            sums[0] += plain
+            sums[1] += links
     best = max(scores, key=lambda p: (scores[p], len(p), p), default=())
-    return ">".join(best), float(max(scores.get(best, 0), 0))
+    if scores.get(best, 0) <= 0:
+        return ">".join(best), 0.0
+    for around in (best[:depth] for depth in range(len(best) - 1, -1, -1)):
+        plain, links = whole[around][0] - whole[best][0], whole[around][1] - whole[best][1]
+        if not plain:
+            continue
+        direct = own.get(around, (0, 0))[0]
+        if _in_article(around):
+            belongs = True
+        elif not around or around[-1].split(".")[0] == "body":
+            belongs = not _in_article(best) and direct * 2 >= plain
+        else:
+            belongs = direct > 0 or (not _in_article(best) and plain * 4 >= whole[best][0])
+        if not belongs or links > max(plain, whole[best][0] / 5):
+            break
+        best = around
+    return ">".join(best), float(max(whole[best][0] - whole[best][1], 0))
 
 
 def text_at(blocks: list[tuple], path: str) -> str:
@@ -151,9 +184,13 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for html, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist()):
+        for html, path, usual in zip(*(batch.column(name).to_pylist() for name in ("html", "path", "usual"))):
             blocks = list(text_blocks(html or ""))
-            texts.append((text_at(blocks, path) if path else "") or text_at(blocks, best_container(blocks)[0]))
+            own, size = best_container(blocks)
+            text = text_at(blocks, path) if path else ""
+            if not text or (own != path and len(text) * 2 < size and size >= min(usual, PARAGRAPH)):
+                text = text_at(blocks, own)
+            texts.append(text)
         yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -166,9 +203,9 @@ def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     host = F.coalesce(F.lower(F.try_parse_url(F.col(url), F.lit("HOST"))), F.lit(""))
     named = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
     votes = named.select("host", "html").mapInArrow(_score, "host string, path string, score double")
-    winners = (votes.where("score > 0").groupBy("host", "path").agg(F.sum("score").alias("score"))
-               .groupBy("host").agg(F.max(F.struct("score", "path"))["path"].alias("path"))
+    winners = (votes.where("score > 0").groupBy("host", "path").agg(F.sum("score").alias("score"), F.avg("score").alias("usual"))
+               .groupBy("host").agg(F.max(F.struct("score", "path", "usual")).alias("best")).select("host", "best.path", "best.usual")
                .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))))
     parted = named.withColumn("part", F.pmod(F.hash("page_id", "url"), F.lit(HOST_PARTS)))
     schema = f"page_id {named.schema['page_id'].dataType.simpleString()}, url string, text string"
-    return parted.join(winners, ["host", "part"], "left").select("page_id", "url", "html", "path").mapInArrow(_extract, schema)
+    return parted.join(winners, ["host", "part"], "left").select("page_id", "url", "html", "path", "usual").mapInArrow(_extract, schema)

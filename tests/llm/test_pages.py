@@ -26,5 +26,29 @@ def test_main_text_by_the_path_that_a_host_agrees_on(spark):
     assert got[13] == got[14] == "" and got[None] == "a < b and 1 > 0"
 
 
+def test_articles_keep_text_around_their_largest_part(spark):
+    long = "Words of the story go on. " * 20
+    lead = "<h1>Headline</h1><p>Lead</p>"
+    bodies = {"nested": f"<article>{lead}<div class=content><p>{long}</div></article>",
+              "sections": f"<article>{lead}" + f"<section class=part><p>{long}</section>" * 3 + "</article>",
+              "table": f"<article>{lead}<table>" + f"<tr><td>{long}<td>{long}" * 3 + "</table><p>End</article>",
+              "plain": f"<div class=post>{lead}<div class=content><p>{long}</div></div>",
+              "parts": f"<div class=post><div class=a>Headline</div><div class=b>{long}</div><div class=c>{long}</div></div>"}
+    frame = '<body><div class=frame>{}</div><div class=other>Made by us</div><div class=list><a href="/">Elsewhere</a></div></body>'
+    rows = [(name, f"https://{name}.example/", frame.format(body)) for name, body in bodies.items()]
+    got = {r.page_id: r.text.split("\n") for r in extract_pages(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    long = long.strip()
+    assert got == {"nested": ["Headline", "Lead", long], "sections": ["Headline", "Lead"] + [long] * 3,
+                   "table": ["Headline", "Lead"] + [long] * 6 + ["End"], "plain": ["Headline", "Lead", long], "parts": ["Headline", long, long]}
+
+
+def test_a_few_words_at_the_path_of_the_host_do_not_replace_an_article(spark):
+    long = "Words of the story go on. " * 20
+    rows = [(i, f"https://host.example/{i}", f"<body><div class=post>{long * 2}</div></body>") for i in range(3)]
+    rows.append((3, "https://host.example/3", f"<body><div class=post>Filed under news</div><article>{long}</article></body>"))
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == long.strip()
+
+
 def test_empty_tables(spark):
     assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string, path string")).count() == 0
