@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -27,11 +28,16 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|di
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 CONTAINER_TAGS = frozenset("article body div main section td".split())
-CLUTTER_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
+CLUTTER_TAGS = frozenset("aside button dialog footer header menu nav select".split())
+MAIN_TAGS = frozenset("article h1 main".split())
 CLUTTER_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
 disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related reply replies respond
 share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo search""".split())
 """Words in classes, ids and roles that mark parts beside the main text."""
+STATE_NAMES = frozenset("has no with without".split())
+"""Words that tell of a name, such as has-sidebar, that it describes what an element holds."""
+
+NO_CLUTTER, FORM, NAMED, CLUTTER = range(4)
 
 HOST_PARTS = 32
 """Parts in which the pages of a host meet its path, so that no task reads a large host alone."""
@@ -45,46 +51,80 @@ _ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
              "option": ({"option"}, {"select"})}
 
 
-def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's step in a path, and whether it is clutter."""
+def _element(tag: str, attributes: str) -> tuple[str, int, bool]:
+    """An element's step in a path, what marks it as clutter, and whether it marks the main text."""
+    clutter, main = CLUTTER if tag in CLUTTER_TAGS else FORM if tag == "form" else NO_CLUTTER, tag in MAIN_TAGS
     if not attributes:
-        return tag, tag in CLUTTER_TAGS
-    classes, names = [], set()
+        return tag, clutter, main
+    classes, named = [], False
     for kind, *values in _NAMES.findall(attributes):
         value = "".join(values).lower()
-        names.update(re.split(r"[^a-z]+", value))
+        for name in value.split():
+            words = re.split(r"[^a-z]+", name)
+            named = named or not (CLUTTER_NAMES.isdisjoint(words) or not STATE_NAMES.isdisjoint(words))
         if kind.lower() == "class":
             classes += re.sub(r"\d+", "", value).split()
-    clutter = tag in CLUTTER_TAGS or (tag != "body" and not names.isdisjoint(CLUTTER_NAMES)) or _HIDDEN.search(attributes) is not None
-    return ".".join([tag, *sorted(set(classes))]), clutter
+        main = main or (kind.lower() == "role" and value == "main")
+    if _HIDDEN.search(attributes):
+        clutter = CLUTTER
+    elif named and tag not in ("html", "body"):
+        clutter = max(clutter, NAMED)
+    return ".".join([tag, *sorted(set(classes))]), clutter, main
 
 
-def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], int, bool, str]]:
-    """(path of the container, its number on the page, whether in a link, text) for text outside
-    clutter; an empty text ends a block."""
-    stack: list[tuple[str, str, bool, int]] = []  # tag, step, clutter, container number
-    at, containers = 0, 0
-    state = None
+@dataclass(slots=True)
+class _Element:
+    around: int  # number of the element around it
+    path: tuple[str, ...]  # steps of the containers down to it
+    container: int
+    linked: bool
+    clutter: int
+    main: bool
+    size: int = 0  # text in it outside of links and sure clutter
+
 
-    def current():
-        steps = [s for s in stack if s[0] in CONTAINER_TAGS]
-        return (tuple(s[1] for s in steps), steps[-1][3] if steps else 0, any(s[0] == "a" for s in stack)), any(s[2] for s in stack)
+def _remove_clutter(elements: list[_Element], pieces: list[tuple[int, str]]) -> None:
+    """Mark all that lies in clutter as such, and nothing else.
 
+    A form is none if it holds most of the page's text. An element with a name of
+    clutter is none if it does and also is, or holds, what marks the main text;
+    an article that has such a name itself, such as a comment, marks nothing around it."""
+    sure = [False] * len(elements)
+    for i, element in enumerate(elements):
+        sure[i] = element.clutter == CLUTTER or (i > 0 and sure[element.around])
+    for i, text in pieces:
+        if text and not sure[i] and not elements[i].linked:
+            elements[i].size += len(text.strip())
+    for i in range(len(elements) - 1, 0, -1):
+        element, around = elements[i], elements[elements[i].around]
+        around.size += element.size
+        if element.main and not (element.clutter == NAMED and element.path[-1:] and element.path[-1].split(".")[0] == "article"):
+            around.main = True
+    for element in elements[1:]:
+        most = element.size * 2 > elements[0].size
+        kept = element.clutter == NO_CLUTTER or (most and (element.clutter == FORM or (element.clutter == NAMED and element.main)))
+        element.clutter = NO_CLUTTER if kept and elements[element.around].clutter == NO_CLUTTER else CLUTTER
+
+
+def text_blocks(html: str) -> list[tuple[tuple[str, ...], int, bool, str]]:
+    """(path of the container, its number on the page, whether in a link, text) for text outside
+    clutter; an empty text ends a block."""
+    elements = [_Element(0, (), 0, False, NO_CLUTTER, False)]
+    pieces: list[tuple[int, str]] = []  # number of the element, text
+    stack: list[tuple[str, int]] = []  # tag, number of the element
+    at = 0
     for found in _MARKUP.finditer(html):
+        current = stack[-1][1] if stack else 0
         if found.start() > at:
-            state = state or current()
-            if not state[1]:
-                yield *state[0], html[at:found.start()]
+            pieces.append((current, html[at:found.start()]))
         at = found.end()
         closing, tag = found.group(2), (found.group(3) or "").lower()
         if not tag:
             continue
         if tag not in INLINE_TAGS:
-            state = state or current()
-            yield *state[0], ""
+            pieces.append((current, ""))
         if tag in EMPTY_TAGS:
             continue
-        state = None
         if closing:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == tag:
@@ -106,12 +146,17 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], int, bool, str]]:
                 break
             if stack[i][0] in ended:
                 del stack[i:]
-        containers += 1
-        stack.append((tag, *_element(tag, found.group(4)), containers))
+        number, around = stack[-1][1] if stack else 0, elements[stack[-1][1] if stack else 0]
+        step, clutter, main = _element(tag, found.group(4))
+        holds = tag in CONTAINER_TAGS
+        elements.append(_Element(number, (*around.path, step) if holds else around.path, len(elements) if holds else around.container,
+                                 around.linked or tag == "a", clutter, main))
+        stack.append((tag, len(elements) - 1))
     if at < len(html):
-        state = state or current()
-        if not state[1]:
-            yield *state[0], html[at:]
+        pieces.append((stack[-1][1] if stack else 0, html[at:]))
+    _remove_clutter(elements, pieces)
+    # The end of a block counts in clutter as well: it parts the text before from that after.
+    return [(e.path, e.container, e.linked, text) for e, text in ((elements[i], text) for i, text in pieces) if not text or e.clutter == NO_CLUTTER]
 
 
 def _in_article(path: tuple[str, ...]) -> bool:
@@ -176,7 +221,7 @@ def text_at(blocks: list[tuple], path: str) -> str:
 
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        best = [best_container(list(text_blocks(html or ""))) for html in batch.column("html").to_pylist()]
+        best = [best_container(text_blocks(html or "")) for html in batch.column("html").to_pylist()]
         yield pa.record_batch([batch.column("host"), pa.array([b[0] for b in best], pa.string()), pa.array([b[1] for b in best], pa.float64())],
                               ["host", "path", "score"])
 
@@ -185,7 +230,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for html, path, usual in zip(*(batch.column(name).to_pylist() for name in ("html", "path", "usual"))):
-            blocks = list(text_blocks(html or ""))
+            blocks = text_blocks(html or "")
             own, size = best_container(blocks)
             text = text_at(blocks, path) if path else ""
             if not text or (own != path and len(text) * 2 < size and size >= min(usual, PARAGRAPH)):

@@ -50,5 +50,19 @@ def test_a_few_words_at_the_path_of_the_host_do_not_replace_an_article(spark):
     assert got[3] == long.strip()
 
 
+def test_wrappers_with_names_of_clutter_keep_the_article(spark):
+    text = "Words of the story go on. " * 20
+    aside = "<div class=sidebar>Beside the story</div><div class=comments><article class=comment-body>A reader writes</article></div>"
+    article = f"<article><h1>Headline</h1><p>{text}</article>"
+    # The last page has more text in comments than in its article.
+    bodies = [f"<div class=has-sidebar><div class=post>Headline<p>{text}</div>{aside}</div>", f"<div class=content-sidebar-wrap>{article}{aside}</div>",
+              f"<article class='post with-comments'>Headline<p>{text}</article>{aside}", f"<article class='post share'>Headline<p>{text}</article>{aside}",
+              f"<form id=page><div class=post>Headline<p>{text}</div>{aside}</form>",
+              f"{article}<div class=comments>" + f"<article class=comment-body>{text}</article>" * 5 + "</div>"]
+    rows = [(i, f"https://{i}.example/", f"<html class='no-js banner'><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "Headline\n" + text.strip() for i in range(len(bodies))}
+
+
 def test_empty_tables(spark):
     assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string, path string")).count() == 0
