@@ -51,6 +51,29 @@ def test_exchange_finds_words_that_behave_alike():
     assert all(len(set(group[k::3])) == 1 for k in range(3)) and len(set(group)) == 3
 
 
+def test_each_word_has_the_class_of_its_own_neighbours(spark, monkeypatch):
+    """Also if few words are at hand, where the others are joined with the table."""
+    monkeypatch.setattr(module, "FREQUENT_WORDS", 6)
+    # Invented words: all end alike, half of them stand between "the" and "is", half between "to" and "it". One of each half is frequent.
+    rng = random.Random(5)
+    kinds = [[f"{kind}{i}ing" for i in range(20)] for kind in "nv"]
+    phrase = lambda: rng.choice([f"the {rng.choice(kinds[0] + kinds[0][:1] * 10)} is", f"to {rng.choice(kinds[1] + kinds[1][:1] * 10)} it"])
+    rows = [(i, " ".join(phrase() for _ in range(30))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held = spark.createDataFrame([(1, "to n1ing n2ing never v3ing it"), (1, "to n1ing n2ing never v3ing it"), (2, "the v1ing")] + rows[5:9], "doc_id long, text string")
+    scores = []
+    for known in (module.KNOWN_WORDS, 3):
+        monkeypatch.setattr(module, "KNOWN_WORDS", known)
+        model = module.train(docs)
+        if not scores:
+            of = [set(model.units.of(module.read_tokens(next(module.text_slices(module.pa.array([" ".join(words)])))))) for words in kinds]
+            assert len(of[0]) == len(of[1]) == 1 and of[0] != of[1]
+        scores.append({(r.doc_id, r.n_tokens): (r.n_known, r.score) for r in module.score_texts(held, model).collect()})
+    assert scores[0].keys() == scores[1].keys() and len(scores[0]) == 6
+    for key, (n_known, score) in scores[0].items():
+        assert scores[1][key][0] == n_known and math.isclose(scores[1][key][1], score)
+
+
 def test_held_out_texts_are_more_probable_than_by_single_words(spark, data_dir):
     held = class_model_scores(spark, os.path.join(data_dir, "sf0.01")).where("held_out")
     row = held.selectExpr("sum(score) / sum(n_tokens) score", "sum(base_score) / sum(n_tokens) base").first()
