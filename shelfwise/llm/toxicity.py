@@ -3,7 +3,8 @@
 Nobody confirms that a text is harmless, so the classifiers minimise the
 non-negative positive-unlabelled risk of Kiryo et al. (2017): the loss of unlabelled
 texts taken as harmless, less the part that toxic ones among them cause by the
-class prior, never below zero. Spark deals the texts to several classifiers and
+class prior, never below zero. Features are chosen by how many of all unlabelled
+texts have them. Spark deals a sample of the texts to several classifiers and
 trains each in a task of its own; a score is their mean log-odds.
 """
 
@@ -24,7 +25,7 @@ from shelfwise.llm.words import TextSlice, find_words, hash_spans, mix, text_sli
 CLASSIFIERS = 4
 MAX_CONFIRMED = 4000
 MAX_UNLABELLED = 8000
-"""Texts from which one classifier learns at most, chosen by hash from all."""
+"""Texts from which one classifier learns its weights at most, chosen by hash from all."""
 
 FEATURES = 512
 _NO_LETTER = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
@@ -80,22 +81,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(confirmed: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, rate: float = 0.1) -> Classifier:
-    """A classifier of texts given as arrays of distinct features."""
-    none = Classifier(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
+def choose_features(words: np.ndarray, positive: np.ndarray, confirmed: int, rest: np.ndarray, unlabelled: int) -> np.ndarray:
+    """The features, sorted, that tell confirmed texts from unlabelled ones best, from how many of each have them."""
     if not confirmed or not unlabelled:
-        return none
-    # Features that tell confirmed texts from unlabelled ones best.
-    words, positive = np.unique(np.concatenate(confirmed), return_counts=True)
-    others, count = np.unique(np.concatenate(unlabelled), return_counts=True)
-    at = np.minimum(np.searchsorted(others, words), max(len(others) - 1, 0))
-    rest = np.where(others[at] == words, count[at], 0) / len(unlabelled)
-    share = positive / len(confirmed)
-    gain = np.abs(share - rest) * np.abs(np.log((share + 1 / len(confirmed)) / (rest + 1 / len(unlabelled))))
-    gain[positive < max(3, 0.002 * len(confirmed))] = 0
-    chosen = np.sort(words[np.argsort(-gain, kind="stable")[:FEATURES][np.sort(-gain)[:FEATURES] < 0]])
-    if not len(chosen):
-        return none
+        return words[:0]
+    share, rest = positive / confirmed, rest / unlabelled
+    gain = np.abs(share - rest) * np.abs(np.log((share + 1 / confirmed) / (rest + 1 / unlabelled)))
+    gain[positive < max(3, 0.002 * confirmed)] = 0
+    best = np.argsort(-gain, kind="stable")[:FEATURES]
+    return np.sort(words[best[gain[best] > 0]])
+
+
+def fit(confirmed: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, chosen: np.ndarray, steps: int = 400, rate: float = 0.1) -> Classifier:
+    """A classifier by the chosen features, of texts given as arrays of distinct features."""
+    if not confirmed or not unlabelled or not len(chosen):
+        return Classifier(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
 
     def table(texts: list[np.ndarray]) -> np.ndarray:
         return np.stack([np.isin(chosen, t, assume_unique=True) for t in texts]).astype(np.float32)
@@ -130,6 +130,41 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column("confirmed"), part.column("part"), lists], ["confirmed", "part", "words"])
 
 
+def _find_features(words: np.ndarray):
+    """Which of the sorted words each text has, as positions of four bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                rows, hashes = evidence(texts)
+                at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+                hit = words[at] == hashes
+                ends = np.append(0, np.cumsum(np.bincount(rows[hit], minlength=len(texts)))).astype(np.int32) * 4
+                found = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(at[hit].astype(np.int32).tobytes())])
+                yield pa.record_batch([batch.column("key").slice(texts.first_row, len(texts)), found], ["key", "found"])
+    return run
+
+
+def _add_up(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size + 1, np.int64)  # the last counts texts
+        for batch in batches:
+            total += np.bincount(np.frombuffer(b"".join(batch.column("found").to_pylist()), np.int32), minlength=size + 1)
+            total[size] += len(batch)
+        at = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(at), pa.array(total[at])], ["at", "n"])
+    return run
+
+
+def count_features(texts: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many different texts have each of the sorted words, and how many there are."""
+    total = np.zeros(len(words) + 1, np.int64)
+    if len(words):
+        found = (texts.where("text is not null").select(F.xxhash64("text").alias("key"), "text").mapInArrow(_find_features(words), "key long, found binary")
+                 .dropDuplicates(["key"]).select("found").mapInArrow(_add_up(len(words)), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow())
+        total[found["at"].to_numpy()] = found["n"].to_numpy()
+    return total[:-1], int(total[-1])
+
+
 def train(confirmed: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text") -> list[Classifier]:
     """Classifiers from confirmed toxic texts and unlabelled ones, of which a share ``prior`` is toxic.
 
@@ -144,20 +179,27 @@ def train(confirmed: DataFrame, unlabelled: DataFrame, prior: float, text: str =
         return frame.where(place < most / max(frame.count(), 1)).distinct().select("text", F.lit(label).alias("confirmed"))
 
     every = F.explode(F.sequence(F.lit(0), F.lit(CLASSIFIERS - 1)))
-    texts = (chosen(confirmed, MAX_CONFIRMED, True).withColumn("part", F.lit(-1))
-             .union(chosen(unlabelled, MAX_UNLABELLED * CLASSIFIERS, False).withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(CLASSIFIERS)).cast("int"))))
-    words = texts.mapInArrow(_word_lists, "confirmed boolean, part int, words array<long>")
+    toxic = chosen(confirmed, MAX_CONFIRMED, True).withColumn("part", F.lit(-1))
+    texts = (toxic.union(chosen(unlabelled, MAX_UNLABELLED * CLASSIFIERS, False).withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(CLASSIFIERS)).cast("int"))))
+    lists = "confirmed boolean, part int, words array<long>"
+    known = toxic.mapInArrow(_word_lists, lists).select("words").toArrow()["words"].combine_chunks()
+    candidates, positive = np.unique(known.flatten().to_numpy().view(np.uint64), return_counts=True)
+    candidates, positive = candidates[positive >= 3], positive[positive >= 3]
+    rest, n_rest = count_features(unlabelled.select(F.col(text).alias("text")), candidates)
+    features = choose_features(candidates, positive, len(known), rest, n_rest)
+
+    words = texts.mapInArrow(_word_lists, lists)
     parts = words.where("part >= 0").union(words.where("part < 0").withColumn("part", every))
 
     def fit_part(rows: pd.DataFrame) -> pd.DataFrame:
         # The order in which rows arrive must not matter.
         lists = [np.asarray(w, np.int64).view(np.uint64) for w in rows["words"]]
         order = sorted(range(len(lists)), key=lambda i: (len(lists[i]), lists[i][:8].tolist()))
-        model = fit([lists[i] for i in order if rows["confirmed"].iat[i]], [lists[i] for i in order if not rows["confirmed"].iat[i]], prior)
+        model = fit([lists[i] for i in order if rows["confirmed"].iat[i]], [lists[i] for i in order if not rows["confirmed"].iat[i]], prior, features)
         return pd.DataFrame({"words": [model.words.view(np.int64).tolist()], "weights": [model.weights.tolist()], "start": [model.start]})
 
     fitted = parts.groupBy("part").applyInPandas(fit_part, "words array<long>, weights array<double>, start double").collect()
-    return [Classifier(np.array(r.words, np.int64).view(np.uint64), np.array(r.weights), r.start) for r in fitted] or [fit([], [], prior)]
+    return [Classifier(np.array(r.words, np.int64).view(np.uint64), np.array(r.weights), r.start) for r in fitted] or [fit([], [], prior, features)]
 
 
 def score_toxicity(docs: DataFrame, classifiers: list[Classifier], text: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 
 from shelfwise.llm.queries import toxicity_scores
+from shelfwise.llm import toxicity
 from shelfwise.llm.toxicity import score_toxicity, train
 
 
@@ -21,6 +22,21 @@ def test_learns_from_confirmed_and_unlabelled_texts_only(spark):
     assert score_toxicity(confirmed.limit(0), models).count() == 0
 
 
+def test_features_are_chosen_by_all_unlabelled_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FEATURES", 4)
+    rng = random.Random(2)
+    # Invented texts; word i is in half of the confirmed texts and in i of a hundred unlabelled ones.
+    words = ["".join(chr(97 + int(d)) for d in f"{i:02}") for i in range(20)]
+    confirmed = spark.createDataFrame([(" ".join(w for w in words if rng.random() < 0.5),) for _ in range(300)], "text string")
+    rows = [(" ".join([w for i, w in enumerate(words) if rng.random() < i / 100] + [f"x{'y' * (j % 50)} {'z' * (j // 50)}"]),) for j in range(2000)]
+    unlabelled = spark.createDataFrame(rows + rows[:500], "text string")
+    chosen = []
+    for most in (2000, 20):
+        monkeypatch.setattr(toxicity, "MAX_UNLABELLED", most)
+        chosen += [tuple(model.words) for model in train(confirmed, unlabelled, 0.1)]
+    assert len(set(chosen)) == 1 and len(chosen[0]) == 4
+
+
 def test_held_out_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(os.path.join(root, "labels.parquet"))
