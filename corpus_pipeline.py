@@ -14,7 +14,7 @@ from shelfwise.llm.near_copies import near_copies
 from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.quality import judge_quality
 from shelfwise.llm.queries import LANGUAGE_WEIGHTS, default_tokenizer, read_table, with_domain
-from shelfwise.llm.repeats import remove_repeats
+from shelfwise.llm.repeats import document_key, remove_repeats
 from shelfwise.llm.tables import written
 
 MIXTURE_SHARE = 0.9
@@ -27,9 +27,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near copies."""
-    others = near_copies(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each class of near copies, once if its row is repeated.
+
+    Documents without an id are known by their text."""
+    first = near_copies(docs).select(F.col("class_id").alias("_key")).distinct()
+    kept = docs.withColumn("_key", document_key("doc_id", "text")).join(first, "_key", "left_semi")
+    return kept.dropDuplicates(["_key", "text"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
