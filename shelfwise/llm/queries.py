@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import class_model
+from shelfwise.llm.centroids import cluster_vectors
 from shelfwise.llm.class_model import score_texts
+from shelfwise.llm.exact_copies import deduplicate, open_index
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_copies import near_copies
 from shelfwise.llm.packing import pack_documents
@@ -19,6 +21,7 @@ from shelfwise.llm.quality import judge_quality
 from shelfwise.llm.repeats import remove_repeats
 from shelfwise.llm.token_trees import EDITS, apply_edits, count_tokens
 from shelfwise.llm.toxicity import score_toxicity, train
+from shelfwise.workspace import new_run_dir
 
 LANGUAGE_WEIGHTS = {"src/en": 0.55, "src/de": 0.15, "src/fr": 0.15, "src/es": 0.15}
 """Wanted shares of the languages within the collected sources; sources of a language weigh alike."""
@@ -116,3 +119,16 @@ def class_model_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     scored = score_texts(docs, class_model.train(docs.where(_fold(7) != 2)))
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the embeddings, with a digest of each one's centroid."""
+    clustered = cluster_vectors(read_table(spark, root, "embeddings"))
+    centroid = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))
+
+
+def exact_copy_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents stay when the whole corpus is loaded into an empty index of text digests."""
+    index = open_index(spark, f"{new_run_dir(spark, 'digest-index')}/index")
+    return deduplicate(read_table(spark, root, "documents"), index)
