@@ -289,10 +289,10 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     lines = _ordered_lines(turns).checkpoint()
     edited = written(lines.mapInArrow(_repaired(*_borders(lines, types["conv_id"])), f"conv_id {types['conv_id']}, place bigint, turn {types['turn']}, "
                                       "role string, digest binary, fault string, copies bigint, edit string, new_role string"), "edited-lines")
-    keys = ("conv_id", "turn", "role", "digest")
-    texts = turns.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.first("text").alias("text"))
-    match = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    with_texts = edited.where("edit != 'I'").join(texts, match).unionByName(edited.where("edit = 'I'").withColumn("text", F.lit("")), allowMissingColumns=True)
+    # Missing values inside a key are equal, so one shuffle of the texts serves both the grouping and the join.
+    line = F.struct("conv_id", "turn", "role", "digest").alias("line")
+    texts = turns.groupBy(line).agg(F.first("text").alias("text"))
+    with_texts = edited.where("edit != 'I'").withColumn("line", line).join(texts, "line").drop("line").unionByName(edited.where("edit = 'I'").withColumn("text", F.lit("")), allowMissingColumns=True)
     new_role = F.when(F.col("edit") == "K", F.col("role")).otherwise(F.col("new_role"))
     return with_texts.select("conv_id", "place", "turn", "role", "text", "fault", "copies", "edit", new_role.alias("new_role"))
 

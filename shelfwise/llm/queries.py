@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.pages import extract_pages
 from shelfwise.llm.quality import judge_quality
 from shelfwise.llm.repeats import remove_repeats
-from shelfwise.llm.token_trees import EDITS, apply_edits, count_tokens
+from shelfwise.llm.token_trees import recount_edited
 from shelfwise.llm.toxicity import score_toxicity, train
 from shelfwise.workspace import new_run_dir
 
@@ -78,19 +77,16 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
                          "context_size", "step_group")
 
 
-@F.pandas_udf(EDITS)
-def personal_data_edits(texts: pd.Series) -> pd.Series:
+def personal_data_edits(text: str) -> list[dict]:
     """Edits that put a mark in place of personal data."""
-    return texts.map(lambda text: [{"start": m.start(), "length": m.end() - m.start(), "replacement": "<masked>"}
-                                   for m in PERSONAL.finditer(text or "")])
+    return [{"start": m.start(), "length": m.end() - m.start(), "replacement": "<masked>"} for m in PERSONAL.finditer(text)]
 
 
 def tokens_after_masking(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of each document before and after personal data is masked, and the characters encoded again for it."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    counted = count_tokens(docs, default_tokenizer()).withColumn("n_tokens_before", F.col("n_tokens"))
-    edited = apply_edits(counted.withColumn("edits", personal_data_edits("text")).withColumn("n_edits", F.size("edits")), default_tokenizer())
-    return edited.select("doc_id", "n_tokens_before", "n_edits", "n_tokens", "n_encoded")
+    edited = recount_edited(docs, default_tokenizer(), personal_data_edits)
+    return edited.select("doc_id", "n_tokens_before", F.col("n_edits").cast("int").alias("n_edits"), "n_tokens", "n_encoded")
 
 
 def _fold(divisor: int):

@@ -9,7 +9,7 @@ and updates the sums above them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ LEAF_PIECES = 32
 SLICE_BYTES = 1 << 20
 KNOWN_PIECES = 100_000
 """Bytes of text encoded at once, and encoded pieces kept. Workers that count tokens and
-apply edits run side by side in a task, so each holds little."""
+apply edits may run side by side in a task, so each holds little."""
 
 EDITS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("length", T.IntegerType()),
                                   T.StructField("replacement", T.StringType())]))
@@ -45,7 +45,8 @@ def update_sums(tree: np.ndarray, leaves: range, counts: np.ndarray) -> None:
     tree[n + leaves.start:n + leaves.stop] = counts
     low, high = (n + leaves.start) // 2, (n + leaves.stop - 1) // 2
     while low:
-        for i in range(low, high + 1):
+        # Leaves may lie on two levels of the tree: children come before their parents.
+        for i in range(high, low - 1, -1):
             tree[i] = tree[2 * i] + tree[2 * i + 1]
         low, high = low // 2, high // 2
 
@@ -158,3 +159,26 @@ def apply_edits(counted: DataFrame, tokenizer: str, text: str = "text") -> DataF
     """
     fields = [f for f in counted.schema.fields if f.name not in ("edits", "n_encoded")] + [T.StructField("n_encoded", T.LongType())]
     return counted.drop("n_encoded").mapInArrow(_apply(tokenizer, [f.name for f in fields], text), T.StructType(fields))
+
+
+def recount_edited(docs: DataFrame, tokenizer: str, find_edits: Callable[[str], list[dict]], text: str = "text") -> DataFrame:
+    """The documents after the edits that ``find_edits`` wants for their texts, with their tokens before and after.
+
+    Counts, edits and counts again in one pass, so that texts go to Python once. Adds n_tokens_before,
+    n_edits, n_tokens and n_encoded; a null text counts as empty and stays null unless it is edited."""
+    added = ("n_tokens_before", "n_edits", "n_tokens", "n_encoded")
+    docs = docs.drop(*added, "edits", "leaf_sizes", "token_tree")
+    fields = [*docs.schema.fields, *(T.StructField(c, T.LongType()) for c in added)]
+    edit_type = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("replacement", pa.string())]))
+    text_at = docs.columns.index(text)
+
+    def with_edits(counted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in counted:
+            edits = [find_edits(t.as_py() or "") for t in batch.column(text_at)]
+            yield pa.record_batch([*batch.columns, batch.column("n_tokens"), pa.array([len(e) for e in edits], pa.int64()), pa.array(edits, edit_type)],
+                                  [*batch.schema.names, "n_tokens_before", "n_edits", "edits"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _apply(tokenizer, [f.name for f in fields], text)(with_edits(_build(tokenizer, text_at)(batches)))
+
+    return docs.mapInArrow(run, T.StructType(fields))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -94,6 +95,27 @@ def test_counts_after_edits_equal_encoding_the_new_text(spark, path, encode):
         assert sum(r.leaf_sizes) == len(r.text or "") and r.token_tree[1] == r.n_tokens
 
 
+def test_sums_follow_any_change_of_leaves():
+    for size in range(1, 41):
+        tree = token_trees.tree_sums(np.ones(size, np.int64))
+        for start in range(size):
+            for stop in range(start + 1, size + 1):
+                token_trees.update_sums(tree, range(start, stop), np.arange(start, stop) % 7)
+                assert (tree[1:] == token_trees.tree_sums(tree[size:])[1:]).all(), (size, start, stop)
+
+
+def test_recounting_in_one_pass(spark, path, encode):
+    rows = [*enumerate(made_up_texts(100, 3)), (10**6, "word 17 and 4. " * 20_000)]
+    frame = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, n_edits int, edits string")
+    numbers = re.compile("[0-9]+")
+    found = token_trees.recount_edited(frame, path, lambda t: [{"start": m.start(), "length": m.end() - m.start(), "replacement": "some"}
+                                                              for m in numbers.finditer(t)])
+    for r in found.collect():
+        old = dict(rows)[r.doc_id] or ""
+        new = numbers.sub("some", old)
+        assert ((r.text or "") == new) and (r.n_tokens_before, r.n_edits, r.n_tokens) == (len(encode(old)), len(numbers.findall(old)), len(encode(new)))
+
+
 def test_empty_tables(spark, path):
     frame = spark.createDataFrame([], "doc_id long, text string, n_tokens string")
     assert packing.pack_documents(frame, path).count() == 0
