@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans.models import StarModels
 from shelfwise.plans.shipment_ingest import ingest_shipment_files
-from shelfwise.sinks.lake import land_partitions
-from shelfwise.sinks.upsert import upsert_partitioned, upsert_whole
+from shelfwise.sinks.upsert import upsert_partitioned
 from shelfwise.sources.raw import RawTables, RawView, read_raw
 from shelfwise.workspace import new_run_dir
 
@@ -23,8 +22,8 @@ def merge_into_partitioned_fact(spark: SparkSession, target: DataFrame, batch: D
     """Publish ``target`` partitioned by ``partition_column``, then merge ``batch``
     into it, rewriting only the partitions the batch touches."""
     table = f"{run_dir}/table"
-    land_partitions(target, table, partition_column)
-    merged = upsert_partitioned(spark, table, batch, keys, partition_column, f"{run_dir}/staging")
+    for batch_id, rows in (("target", target), ("batch", batch)):
+        merged = upsert_partitioned(spark, table, rows, keys, partition_column, batch_id)
     return merged.select(*target.columns)
 
 
@@ -36,10 +35,9 @@ def upsert_fact_shipments(spark: SparkSession, root: str) -> DataFrame:
     same way, so a re-sent shipment takes its newer delivery state."""
     run_dir = new_run_dir(spark, "shipment-upsert")
     raw = RawTables(spark, root)
-    target_path = f"{run_dir}/fact_shipments/v1"
-    StarModels(spark, raw).fact_shipments.write.mode("overwrite").parquet(target_path)
     run = ingest_shipment_files(spark, read_raw(spark, root, "shipment_files"),
                                 read_raw(spark, root, "ingest_state"),
                                 f"{run_dir}/landed", f"{run_dir}/state")
+    target = StarModels(spark, raw).fact_shipments
     batch = StarModels(spark, RawView(raw, shipments_landed=run.landed.drop("file_date"))).fact_shipments
-    return upsert_whole(spark, target_path, batch, SHIPMENT_KEY, f"{run_dir}/fact_shipments/v2")
+    return merge_into_partitioned_fact(spark, target, batch, SHIPMENT_KEY, "shipment_date", run_dir)

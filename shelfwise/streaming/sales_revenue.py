@@ -35,10 +35,10 @@ def daily_store_revenue(sales: DataFrame) -> DataFrame:
                  F.sum(F.col("sale_amount").cast("decimal(10,2)")).alias("total_revenue")))
 
 
-def _merge_batch(spark: SparkSession, table_path: str, staging_root: str):
+def _merge_batch(spark: SparkSession, table_path: str):
     def merge(updated: DataFrame, batch_id: int) -> None:
         rows = updated.select(*KEY, "total_transactions", "total_revenue")
-        upsert_partitioned(spark, table_path, rows, KEY, "transaction_date", f"{staging_root}/{batch_id}", nulls_match=True)
+        upsert_partitioned(spark, table_path, rows, KEY, "transaction_date", str(batch_id), nulls_match=True)
     return merge
 
 
@@ -47,7 +47,7 @@ def start_daily_revenue(spark: SparkSession, sales_stream: DataFrame, table_path
     """Run the revenue stream; each micro-batch upserts the changed day-store totals."""
     writer = (daily_store_revenue(sales_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_merge_batch(spark, table_path, f"{checkpoint}-staging")))
+              .foreachBatch(_merge_batch(spark, table_path)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
