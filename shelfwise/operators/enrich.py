@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.load_tags import tags_of
+
 INVENTORY_ATTRIBUTES = (
     "product_name", "product_brand", "product_category", "supplier_id", "supplier_name",
     "warehouse_city", "warehouse_state", "warehouse_region",
@@ -19,7 +21,7 @@ def enrich_inventory(inventory: DataFrame, products: DataFrame, warehouses: Data
     w = warehouses.select("warehouse_id", "warehouse_city", "warehouse_state", "warehouse_region")
     return (inventory.join(p, "product_id", "left").join(w, "warehouse_id", "left")
             .select("product_id", "warehouse_id", "snapshot_date", "quantity_available",
-                    "reorder_threshold", *INVENTORY_ATTRIBUTES))
+                    "reorder_threshold", *INVENTORY_ATTRIBUTES, *tags_of(inventory)))
 
 
 def enrich_shipments(shipments: DataFrame, products: DataFrame, warehouses: DataFrame,
@@ -34,7 +36,7 @@ def enrich_shipments(shipments: DataFrame, products: DataFrame, warehouses: Data
                     "shipment_date", "expected_delivery_date", "actual_delivery_date", "carrier",
                     "product_name", "product_category", "supplier_id", "supplier_name",
                     "supplier_country", "warehouse_city", "warehouse_state", "warehouse_region",
-                    "store_name", "store_city", "store_state", "store_region"))
+                    "store_name", "store_city", "store_state", "store_region", *tags_of(shipments)))
 
 
 def enrich_sales(sales: DataFrame, products: DataFrame, stores: DataFrame,
@@ -53,4 +55,4 @@ def enrich_sales(sales: DataFrame, products: DataFrame, stores: DataFrame,
                     "product_name", "product_brand", "product_category", "supplier_id",
                     "supplier_name", "store_name", "store_city", "store_state", "store_region",
                     "year", "month_number", "month_name", "quarter_number", "quarter_name",
-                    "first_day_of_month", "first_day_of_quarter"))
+                    "first_day_of_month", "first_day_of_quarter", *tags_of(sales)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import parse_day_first
 from shelfwise.functions.stock import integer_text
+from shelfwise.operators.load_tags import tags_of
 
 SALES_BUSINESS_COLUMNS = (
     "transaction_id", "store_id", "product_id", "quantity_sold", "unit_price",
@@ -71,26 +72,26 @@ def stage_inventory(raw: DataFrame, pair_partitioned: bool = True) -> DataFrame:
     warehouse spreads over many tasks.
     """
     c = F.col
-    rows = raw.select(*INVENTORY_BUSINESS_COLUMNS)
+    rows = raw.select(*INVENTORY_BUSINESS_COLUMNS, *tags_of(raw))
     if pair_partitioned:
         rows = rows.repartition("product_id", "warehouse_id")
     return (rows.distinct()
             .select(c("product_id"), c("warehouse_id"),
                     c("snapshot_date").cast("date").alias("snapshot_date"),
                     integer_text(c("quantity_available")).alias("quantity_available"),
-                    integer_text(c("reorder_threshold")).alias("reorder_threshold")))
+                    integer_text(c("reorder_threshold")).alias("reorder_threshold"), *tags_of(raw)))
 
 
 def stage_shipments(raw: DataFrame) -> DataFrame:
     c = F.col
-    return (raw.select(*SHIPMENT_BUSINESS_COLUMNS)
+    return (raw.select(*SHIPMENT_BUSINESS_COLUMNS, *tags_of(raw))
             .distinct()
             .select(c("shipment_id"), c("warehouse_id"), c("store_id"), c("product_id"),
                     integer_text(c("quantity_shipped")).alias("quantity_shipped"),
                     c("shipment_date").cast("date").alias("shipment_date"),
                     c("expected_delivery_date").cast("date").alias("expected_delivery_date"),
                     c("actual_delivery_date").cast("date").alias("actual_delivery_date"),
-                    c("carrier")))
+                    c("carrier"), *tags_of(raw)))
 
 
 def stage_sales(raw: DataFrame) -> DataFrame:
@@ -99,11 +100,11 @@ def stage_sales(raw: DataFrame) -> DataFrame:
     The shard name and sync metadata are dropped first, so a row re-read by a
     later sync or found in two shards collapses into one."""
     c = F.col
-    return (raw.select(*SALES_BUSINESS_COLUMNS)
+    return (raw.select(*SALES_BUSINESS_COLUMNS, *tags_of(raw))
             .distinct()
             .select(c("transaction_id"), c("store_id"), c("product_id"), c("quantity_sold"),
                     c("unit_price").cast("decimal(10,2)").alias("unit_price"),
                     c("discount_pct").cast("decimal(5,4)").alias("discount_pct"),
                     c("sale_amount").cast("decimal(10,2)").alias("sale_amount"),
                     c("transaction_timestamp").cast("timestamp_ntz").alias("transaction_timestamp"),
-                    F.to_date(c("transaction_timestamp")).alias("transaction_date")))
+                    F.to_date(c("transaction_timestamp")).alias("transaction_date"), *tags_of(raw)))

@@ -33,8 +33,8 @@ def model_sql(name: str) -> str:
     return resources.files("shelfwise.operators").joinpath("sql", f"{name}.sql").read_text().strip()
 
 
-def model_statement(name: str) -> str:
-    """One statement computing ``name`` from the raw tables."""
+def model_statement(name: str, latest_loads: bool = False) -> str:
+    """One statement computing ``name`` from the raw tables, or from the latest load of each key in them."""
     upstream = MODEL_ORDER[: MODEL_ORDER.index(name) + 1]
-    ctes = ",\n".join(f"{m} AS (\n{model_sql(m)}\n)" for m in upstream)
+    ctes = ",\n".join([*([model_sql("latest_loads")] if latest_loads else []), *(f"{m} AS (\n{model_sql(m)}\n)" for m in upstream)])
     return f"WITH {ctes}\nSELECT * FROM {name}"
