@@ -1,20 +1,17 @@
 """Exact ``rank()`` over groups too large for one task.
 
 ``rank() OVER (PARTITION BY g ORDER BY k)`` sends every row of a group ``g`` to
-one task. When a group grows with the data (all products of a month, say), that
-task becomes the bottleneck. Here the rows are instead range-partitioned on
-``(g, k)``, so a large group spreads over many tasks in sorted order, and each
-row's rank is rebuilt from three numbers:
+one task, and so does any window in which most rows tie. Here rows are first
+counted for each distinct ``(g, k)``, so ties collapse before they are shuffled.
+A rank is one more than the rows with smaller keys, which are summed in two steps:
 
-* its position in its task, and the position of the first row of its tie run
-  (equal keys always land in the same range partition);
-* the number of rows of its group held by earlier tasks, from a per-task count
-  table with at most (tasks + groups) rows, which is broadcast.
+* keys are dealt to buckets by the size of their first column, 64 buckets for each
+  doubling, so that buckets keep the order of the keys;
+* a running sum over a group's buckets, of which there are at most some thousands,
+  gives the rows before a bucket, and one within each bucket the rest.
 
-The range-partitioned rows are checkpointed so that the row positions and the
-per-task counts come from one and the same partitioning.
-
-The result equals ``rank()``: ties share a rank and the next rank skips.
+The ranks are joined back to the rows by their keys. The result equals ``rank()``:
+ties share a rank and the next rank skips.
 """
 
 from __future__ import annotations
@@ -25,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.workspace import ensure_checkpoint_dir
+BUCKETS_A_DOUBLING = 64
 
 
 @dataclass(frozen=True)
@@ -35,47 +32,33 @@ class OrderKey:
     descending: bool = False
     nulls_last: bool = False
 
-    def sort_order(self) -> Column:
-        c = F.col(self.column)
+    def sort_order(self, column: str | None = None) -> Column:
+        c = F.col(column or self.column)
         if self.descending:
             return c.desc_nulls_last() if self.nulls_last else c.desc_nulls_first()
         return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
 
 
-def spread_rank(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[OrderKey],
-                name: str, num_partitions: int | None = None) -> DataFrame:
-    """``rank()`` over ``partition_by`` ordered by ``order_by``, spread over many tasks."""
-    group_keys = [OrderKey(c) for c in partition_by]
-    sort_keys = [k.sort_order() for k in (*group_keys, *order_by)]
-    ranged = (df.repartitionByRange(num_partitions, *sort_keys) if num_partitions
-              else df.repartitionByRange(*sort_keys))
-    base = (ranged.sortWithinPartitions(*sort_keys)
-            .withColumn("_rk_task", F.spark_partition_id())
-            .withColumn("_rk_pos", F.monotonically_increasing_id()))
-    # Both branches below must see the same range partitions: two separately
-    # planned exchanges would each sample their own bounds. The checkpoint
-    # fixes one partitioning (written to the shared checkpoint folder once it
-    # is computed) and both branches read it.
-    ensure_checkpoint_dir(df.sparkSession)
-    base = base.checkpoint(eager=False)
-
-    tie = Window.partitionBy("_rk_task", *partition_by, *[k.column for k in order_by])
-    tagged = base.withColumn("_rk_tie_first", F.min("_rk_pos").over(tie))
-
-    per_task = (base.groupBy("_rk_task", *partition_by)
-                .agg(F.min("_rk_pos").alias("_rk_first"), F.count(F.lit(1)).alias("_rk_rows")))
-    earlier = Window.partitionBy(*partition_by).orderBy("_rk_task").rowsBetween(
-        Window.unboundedPreceding, -1)
-    per_task = per_task.withColumn("_rk_before", F.coalesce(F.sum("_rk_rows").over(earlier), F.lit(0)))
-
-    renamed = {c: f"_rk_g_{c}" for c in ["_rk_task", *partition_by]}
-    # per_task holds at most (range partitions + groups) rows, so it is broadcast.
-    offsets = F.broadcast(per_task.select("_rk_task", *partition_by, "_rk_first", "_rk_before")
-                          .withColumnsRenamed(renamed))
-    on = [tagged["_rk_task"] == F.col(renamed["_rk_task"])] + [
-        tagged[c].eqNullSafe(F.col(renamed[c])) for c in partition_by]
-    joined = tagged.join(offsets, on)
-    rank = (F.col("_rk_tie_first") - F.col("_rk_first") + F.col("_rk_before") + 1).cast("int")
-    return (joined.withColumn(name, rank)
-            .drop("_rk_task", "_rk_pos", "_rk_tie_first", "_rk_first", "_rk_before",
-                  *renamed.values()))
+def size_bucket(value: Column) -> Column:
+    """A bucket number that never falls when a numeric value rises; NULL for NULL, and NaN last as in any order."""
+    size = value.cast("double")
+    return F.when(F.isnan(size), size).otherwise(F.signum(size) * F.floor(F.log2(1 + F.abs(size)) * BUCKETS_A_DOUBLING))
+
+
+def spread_rank(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[OrderKey], name: str) -> DataFrame:
+    """``rank()`` over ``partition_by`` ordered by ``order_by``, whose first column is numeric, spread over many tasks."""
+    keys = [*partition_by, *(k.column for k in order_by)]
+    renamed = {k: f"_rk_{k}" for k in keys}
+    groups = [renamed[c] for c in partition_by]
+    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).withColumnsRenamed(renamed)
+              .withColumn("_bucket", size_bucket(F.col(renamed[order_by[0].column]))))
+    earlier = (Window.unboundedPreceding, -1)
+    of_group = Window.partitionBy(*groups).orderBy(order_by[0].sort_order("_bucket")).rowsBetween(*earlier)
+    buckets = (counts.groupBy(*groups, "_bucket").agg(F.sum("_rows").alias("_filled"))
+               .select(*(F.col(c).alias(f"_of{c}") for c in (*groups, "_bucket")), F.coalesce(F.sum("_filled").over(of_group), F.lit(0)).alias("_before")))
+    of_bucket = Window.partitionBy(*groups, "_bucket").orderBy(*(k.sort_order(renamed[k.column]) for k in order_by)).rowsBetween(*earlier)
+    within = counts.withColumn("_within", F.coalesce(F.sum("_rows").over(of_bucket), F.lit(0)))
+    ranks = within.join(buckets, [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in (*groups, "_bucket")])
+    ranks = ranks.select(*renamed.values(), (F.col("_before") + F.col("_within") + 1).cast("int").alias("_rank"))
+    ranked = df.join(ranks, [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys])
+    return ranked.withColumn(name, F.col("_rank")).drop("_rank", *renamed.values())

@@ -11,6 +11,8 @@ no new rows keeps its cursor.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +22,33 @@ from shelfwise.sinks.lake import table_exists
 CURSOR_SCHEMA = "source_table string, cursor timestamp_ntz"
 
 
-def read_sales_table(spark: SparkSession, url: str, table: str, cursor, properties: dict,
-                     num_partitions: int = 1) -> DataFrame:
-    """Rows of one daily table at or past ``cursor``, read over JDBC.
-
-    The cursor predicate is pushed to the database. With ``num_partitions``
-    above one the read is split into that many ranges of the timestamp."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for k, v in properties.items():
-        reader = reader.option(k, v)
-    rows = reader.load().where(F.col("transaction_timestamp") >= F.lit(cursor))
-    if num_partitions > 1:
-        rows = rows.repartition(num_partitions)
-    return rows.withColumn("source_table", F.lit(table))
+def timestamp_ranges(low: dt.datetime, high: dt.datetime, count: int, from_cursor: bool) -> list[str]:
+    """SQL predicates of up to ``count`` ranges of ``transaction_timestamp`` that hold every row exactly once.
+
+    The ranges divide the time from ``low`` to ``high`` evenly; the last also takes whatever is later, such as rows that arrive
+    during the read. The first takes rows before ``low`` and those without a time, or starts there if ``low`` is a cursor."""
+    column = "transaction_timestamp"
+    step = (high - low) / count
+    borders = sorted({low + i * step for i in range(1, count)} - {low})
+    texts = [f"TIMESTAMP '{b:%Y-%m-%d %H:%M:%S.%f}'" for b in (low, *borders)]
+    ranges = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(texts, texts[1:])] + [f"{column} >= {texts[-1]}"]
+    if not from_cursor:
+        ranges[0] = f"{column} < {texts[1]} OR {column} IS NULL" if borders else "1 = 1"
+    return ranges
+
+
+def read_sales_table(spark: SparkSession, url: str, table: str, cursor: dt.datetime | None, properties: dict,
+                     num_ranges: int = 1) -> DataFrame:
+    """Rows of one daily table at or past ``cursor``, or all without one, read over JDBC.
+
+    The database is first asked for the span of time to read, then ``num_ranges`` tasks read a range of it each,
+    over connections of their own; the database does the filtering."""
+    past = f" WHERE transaction_timestamp >= TIMESTAMP '{cursor:%Y-%m-%d %H:%M:%S.%f}'" if cursor else ""
+    span = (spark.read.format("jdbc").options(url=url, **properties)
+            .option("query", f"SELECT min(transaction_timestamp) AS low, max(transaction_timestamp) AS high FROM {table}{past}").load().first())
+    low = cursor or span.low or dt.datetime(1970, 1, 1)
+    predicates = timestamp_ranges(low, max(span.high or low, low), num_ranges, cursor is not None)
+    return spark.read.jdbc(url, table, predicates=predicates, properties=properties).withColumn("source_table", F.lit(table))
 
 
 def cursor_increment(source: DataFrame, cursors: DataFrame, synced: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def test_spread_rank_equals_window_rank(spark, seed):
             for i in range(400)]
     df = spark.createDataFrame(rows, "id int, g string, v int, w int")
     order = [OrderKey("v", descending=True, nulls_last=True), OrderKey("w")]
-    ranked = spread_rank(df, ["g"], order, "r", num_partitions=7)
+    ranked = spread_rank(df, ["g"], order, "r")
     window = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("w").asc_nulls_first())
     expected = df.withColumn("r", F.rank().over(window))
     assert sorted(ranked.select("id", "r").collect()) == sorted(expected.select("id", "r").collect())
@@ -24,7 +24,7 @@ def test_spread_rank_equals_window_rank(spark, seed):
 
 def test_spread_rank_without_groups(spark):
     df = spark.createDataFrame([(i, i % 5) for i in range(50)], "id int, v int")
-    ranked = spread_rank(df, [], [OrderKey("v", descending=True)], "r", num_partitions=4)
+    ranked = spread_rank(df, [], [OrderKey("v", descending=True)], "r")
     got = {r.id: r.r for r in ranked.collect()}
     assert got[4] == 1 and got[3] == 11 and got[0] == 41
 
@@ -34,7 +34,16 @@ def test_spread_rank_after_an_upstream_window(spark):
     df = (spark.range(30000).select(
         (F.col("id") % 3).cast("string").alias("g"), (F.col("id") % 97).alias("v"), F.col("id"))
         .withColumn("prev", F.lag("v").over(Window.partitionBy("g").orderBy("id"))))
-    ranked = spread_rank(df, ["g"], [OrderKey("v", descending=True)], "r", num_partitions=13)
+    ranked = spread_rank(df, ["g"], [OrderKey("v", descending=True)], "r")
     expected = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
     got = ranked.select("id", "r").exceptAll(expected.select("id", "r"))
     assert got.count() == 0 and ranked.count() == 30000
+
+
+def test_most_rows_tie_and_keys_of_any_size(spark):
+    values = [0.0] * 5000 + [None] * 50 + [float("nan"), -0.0, 1e300, -1e300, 0.001, 0.0011, -3.5, -3.25, 64.0, 65.0, 65.5] * 3
+    df = spark.createDataFrame(list(enumerate(values)), "id int, v double")
+    for descending in (False, True):
+        key = OrderKey("v", descending=descending, nulls_last=True)
+        expected = df.withColumn("r", F.rank().over(Window.orderBy(key.sort_order())))
+        assert sorted(spread_rank(df, [], [key], "r").select("id", "r").collect()) == sorted(expected.select("id", "r").collect())
