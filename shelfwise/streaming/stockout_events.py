@@ -1,12 +1,11 @@
 """Stockout events maintained as snapshot files stream in.
 
-Every micro-batch appends its raw snapshot rows to the raw landing, then
-recomputes the events of the product-warehouse pairs it touches, each from the
-start of its last event at or before the batch's earliest snapshot, and
-publishes a new version of the event table. A late snapshot
-that fills or splits a run therefore revises that run's events. Versions are
-named by batch id, so a replayed batch rewrites its own version from the
-previous one and a restart resumes where the checkpoint stopped.
+Every micro-batch is one refresh (see ``plans.stockout_refresh``): its rows are
+landed, and the events of the product-warehouse pairs it touches are recomputed
+from the start of each one's last event at or before the batch's earliest
+snapshot. A late snapshot that fills or splits a run therefore revises that run's
+events. Refreshes are named by batch id, so a replayed batch replaces its own rows
+and a restart resumes where the checkpoint stopped.
 """
 
 from __future__ import annotations
@@ -14,11 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.stockouts import EVENT_COLUMNS
-from shelfwise.plans.models import StarModels
-from shelfwise.plans.stockout_refresh import refreshed_events
-from shelfwise.sinks.lake import table_exists
-from shelfwise.sources.raw import RawView
+from shelfwise.plans.stockout_refresh import refresh_stockouts
+from shelfwise.workspace import Lake
 
 INVENTORY_SOURCE_SCHEMA = (
     "product_id string, warehouse_id string, snapshot_date string, quantity_available string, "
@@ -26,37 +22,10 @@ INVENTORY_SOURCE_SCHEMA = (
     "_row_id string, _extracted_at timestamp")
 
 
-def events_version(root: str, batch_id: int) -> str:
-    return f"{root}/version={batch_id:012d}"
-
-
-def _refresh_batch(spark: SparkSession, raw, landing_path: str, events_root: str):
+def start_stockout_stream(spark: SparkSession, snapshot_stream: DataFrame, raw, lake: Lake, checkpoint: str) -> StreamingQuery:
+    """Maintain the lake's events while snapshot rows arrive; ``raw`` supplies the other raw tables."""
     def refresh(rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{landing_path}/batch_id={batch_id}")
-        landed = spark.read.parquet(landing_path).drop("batch_id")
-        increment = spark.read.parquet(f"{landing_path}/batch_id={batch_id}")
-        previous_path = events_version(events_root, batch_id - 1)
-        all_raw = RawView(raw, inventory_snapshots=landed)
-        if batch_id > 0 and table_exists(spark, previous_path):
-            events = refreshed_events(spark, all_raw, spark.read.parquet(previous_path), increment)
-        else:
-            events = StarModels(spark, all_raw).stockout_events
-        events.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(events_version(events_root, batch_id))
-    return refresh
-
-
-def start_stockout_stream(spark: SparkSession, snapshot_stream: DataFrame, raw, landing_path: str,
-                          events_root: str, checkpoint: str) -> StreamingQuery:
-    """Maintain events while snapshot rows arrive; ``raw`` supplies the other raw tables."""
-    return (snapshot_stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(_refresh_batch(spark, raw, landing_path, events_root))
-            .trigger(availableNow=True).start())
-
-
-def latest_events(spark: SparkSession, events_root: str) -> DataFrame:
-    """The newest published version of the event table."""
-    versions = spark.read.parquet(events_root)
-    newest = versions.selectExpr("max(version)").scalar()
-    return versions.where(versions["version"] == newest).select(*EVENT_COLUMNS)
-
+        refresh_stockouts(spark, raw, rows, lake, f"batch-{batch_id}")
 
+    return (snapshot_stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(refresh).trigger(availableNow=True).start())

@@ -66,21 +66,21 @@ def test_stockout_stream_equals_events_over_all_rows(spark, data_dir, tmp_path):
 
     from shelfwise.plans.models import StarModels
     from shelfwise.sources.raw import RawTables
-    from shelfwise.streaming.stockout_events import (INVENTORY_SOURCE_SCHEMA, latest_events,
-                                                     start_stockout_stream)
+    from shelfwise.streaming.stockout_events import INVENTORY_SOURCE_SCHEMA, start_stockout_stream
+    from shelfwise.workspace import Lake
 
     raw = RawTables(spark, f"{data_dir}/sf0.001")
     rows = raw.inventory_snapshots
     late = F.col("snapshot_date") >= "2026-04-01"
     source = tmp_path / "snapshots"
-    landing, events, checkpoint = str(tmp_path / "landed"), str(tmp_path / "events"), str(tmp_path / "ck")
+    lake = Lake(str(tmp_path / "lake"))
     for i, part in enumerate((rows.where(~late | late.isNull()), rows.where(late))):
         part.coalesce(2).write.parquet(str(source / f"arrival={i}"))
         stream = (spark.readStream.schema(INVENTORY_SOURCE_SCHEMA).option("recursiveFileLookup", "true")
                   .parquet(str(source)))
-        start_stockout_stream(spark, stream, raw, landing, events, checkpoint).awaitTermination()
-    got = latest_events(spark, events)
+        start_stockout_stream(spark, stream, raw, lake, str(tmp_path / "ck")).awaitTermination()
     full = StarModels(spark, raw).stockout_events
+    got = spark.read.parquet(lake.path("intermediate", "stockout_events")).select(*full.columns)
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
 
 
