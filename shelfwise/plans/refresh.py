@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans.build import BuildResult, build_star
 from shelfwise.plans.shipment_ingest import IngestRun, ingest_shipment_files
-from shelfwise.sinks.lake import full_refresh, table_exists, union_shards
+from shelfwise.sinks.lake import full_refresh, load_summary, table_exists, union_shards
 from shelfwise.sources.csv_snapshot import (SNAPSHOT_COLUMNS, read_csv_snapshot, read_seed,
                                             read_store_sheet_export)
 from shelfwise.sources.shipment_files import LANDED_COLUMNS, list_shipment_files
@@ -55,16 +55,23 @@ class LakeRaw:
 class RefreshResult:
     ingest: IngestRun
     build: BuildResult
+    loads: DataFrame
+
+
+LOADS_SCHEMA = "source string, table_name string, stage_path string, rows_loaded bigint"
 
 
 def sync_sources(spark: SparkSession, sources: SourceLocations, lake: Lake,
-                 extracted_at: dt.datetime | None = None) -> IngestRun:
-    """Bring every source into the raw layer of ``lake``."""
+                 extracted_at: dt.datetime | None = None) -> tuple[IngestRun, DataFrame]:
+    """Bring every source into the raw layer of ``lake``.
+
+    Returns the shipment ingest and the rows of every load, with a warning for loads without any. Rows are counted
+    as they are written or parsed; of the sales, which are loaded many files at a time, only the files' names are read again."""
     when = extracted_at or dt.datetime.now(dt.timezone.utc)
-    for name, folder in sources.snapshots.items():
-        full_refresh(read_csv_snapshot(spark, folder, SNAPSHOT_COLUMNS[name], when), lake.path("raw", name))
-    full_refresh(read_store_sheet_export(spark, sources.store_sheet, when), lake.path("raw", "stores"))
-    full_refresh(read_seed(spark, sources.seed), lake.path("raw", "state_regions"))
+    whole = {name: read_csv_snapshot(spark, folder, SNAPSHOT_COLUMNS[name], when) for name, folder in sources.snapshots.items()}
+    whole["stores"] = read_store_sheet_export(spark, sources.store_sheet, when)
+    whole["state_regions"] = read_seed(spark, sources.seed)
+    counts = [(name.removesuffix("_snapshots"), name, name, full_refresh(rows, lake.path("raw", name))) for name, rows in whole.items()]
 
     shard_files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                    .option("pathGlobFilter", "*.parquet").load(sources.sales_shards)
@@ -72,18 +79,28 @@ def sync_sources(spark: SparkSession, sources: SourceLocations, lake: Lake,
                            F.col("modificationTime").alias("modified_at")))
     # The table takes the schema of the earliest shard; only its name reaches the driver.
     first = shard_files.select(F.min("path")).first()[0]
-    union_shards(spark, shard_files, first, lake.path("raw", "sales_transactions"))
+    sales_path = lake.path("raw", "sales_transactions")
+    new_files = spark.createDataFrame([(p,) for p in union_shards(spark, shard_files, first, sales_path)], "stage_path string")
+    loaded = spark.read.parquet(sales_path).groupBy(F.col("_loaded_file").alias("stage_path")).agg(F.count(F.lit(1)).alias("rows"))
+    sales = new_files.join(loaded, "stage_path", "left").select(
+        F.lit("sales").alias("source"), F.lit("sales_transactions").alias("table_name"), "stage_path", F.coalesce("rows", F.lit(0)).alias("rows_loaded"))
 
     state_path = lake.path("state", "shipment_ingest")
     state = (spark.read.parquet(state_path) if table_exists(spark, state_path)
              else spark.createDataFrame([(None, [])], INITIAL_STATE_SCHEMA))
     # The new state is collected before it is written, so it may replace the state it was read from.
-    return ingest_shipment_files(spark, list_shipment_files(spark, sources.shipment_files), state,
-                                 lake.path("raw", "shipments_landed"), state_path)
+    ingest = ingest_shipment_files(spark, list_shipment_files(spark, sources.shipment_files), state,
+                                   lake.path("raw", "shipments_landed"), state_path)
+    shipments = ingest.file_outcomes.where("status = 'ok'").select(
+        F.lit("shipments").alias("source"), F.lit("shipments_landed").alias("table_name"), F.col("path").alias("stage_path"),
+        F.col("record_count").alias("rows_loaded"))
+    loads_path = lake.path("state", "loads")
+    load_summary(spark.createDataFrame(counts, LOADS_SCHEMA).union(sales).union(shipments)).write.mode("overwrite").parquet(loads_path)
+    return ingest, spark.read.parquet(loads_path)
 
 
 def refresh(spark: SparkSession, sources: SourceLocations, lake: Lake,
             extracted_at: dt.datetime | None = None) -> RefreshResult:
     """Sync every source, then build and check every layer."""
-    ingest = sync_sources(spark, sources, lake, extracted_at)
-    return RefreshResult(ingest, build_star(spark, LakeRaw(spark, lake), lake))
+    ingest, loads = sync_sources(spark, sources, lake, extracted_at)
+    return RefreshResult(ingest, build_star(spark, LakeRaw(spark, lake), lake), loads)

@@ -6,7 +6,7 @@ data it is about to read. Rewrites go to a fresh location first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -27,10 +27,13 @@ def land_partitions(df: DataFrame, path: str, partition_column: str) -> None:
      .partitionBy(partition_column).parquet(path))
 
 
-def full_refresh(df: DataFrame, path: str) -> None:
+def full_refresh(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` whole (never appends); an empty input
-    leaves an empty table with the same columns."""
-    df.write.mode("overwrite").parquet(path)
+    leaves an empty table with the same columns. Returns the rows written,
+    which are counted while they are."""
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return written.get["rows"]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

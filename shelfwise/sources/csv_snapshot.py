@@ -36,18 +36,36 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
+def files_read_whole(spark: SparkSession, path: str) -> list[str]:
+    """CSV files in which a quoted value may span lines: those that have a line with an odd number of quotes.
+
+    The lines are read in parallel; only names of such files reach the driver."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), (quotes % 2 == 1).alias("open"))
+    return [r.file for r in lines.where("open").select("file").distinct().collect()]
+
+
 def read_csv_snapshot(spark: SparkSession, path: str, columns: Sequence[str],
                       extracted_at: dt.datetime | None = None) -> DataFrame:
-    """All CSV files under ``path`` (a folder or glob) with a header, as text."""
+    """All CSV files under ``path`` (a folder or glob) with a header, as text.
+
+    A file in which a value spans lines is read by one task; any other is split over several."""
     when = extracted_at or dt.datetime.now(dt.timezone.utc)
-    rows = spark.read.schema(text_schema(columns)).options(**CSV_OPTIONS).csv(path)
     file_path = F.col("_metadata.file_path")
-    return rows.select(
-        *columns,
-        file_path.alias("_source_file_url"),
-        F.col("_metadata.file_modification_time").alias("_source_file_modified"),
-        F.sha2(F.to_json(F.struct(file_path.alias("f"), *columns)), 256).alias("_row_id"),
-        F.lit(when).cast("timestamp").alias("_extracted_at"))
+    whole = files_read_whole(spark, path)
+
+    def read(spans_lines: bool) -> DataFrame:
+        rows = spark.read.schema(text_schema(columns)).options(**CSV_OPTIONS | {"multiLine": spans_lines}).csv(path)
+        if whole:
+            rows = rows.where(file_path.isin(whole) if spans_lines else ~file_path.isin(whole))
+        return rows.select(
+            *columns,
+            file_path.alias("_source_file_url"),
+            F.col("_metadata.file_modification_time").alias("_source_file_modified"),
+            F.sha2(F.to_json(F.struct(file_path.alias("f"), *columns)), 256).alias("_row_id"),
+            F.lit(when).cast("timestamp").alias("_extracted_at"))
+
+    return read(False).unionByName(read(True)) if whole else read(False)
 
 
 def normalize_sheet(rows: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:

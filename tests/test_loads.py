@@ -31,10 +31,10 @@ def test_csv_snapshot_keeps_text_and_metadata(spark, tmp_path):
 
 def test_full_refresh_replaces(spark, tmp_path):
     path = str(tmp_path / "t")
-    full_refresh(spark.createDataFrame([(1,), (2,)], "a int"), path)
-    full_refresh(spark.createDataFrame([(3,)], "a int"), path)
+    assert full_refresh(spark.createDataFrame([(1,), (2,)], "a int"), path) == 2
+    assert full_refresh(spark.createDataFrame([(3,)], "a int"), path) == 1
     assert rows_of(spark.read.parquet(path)) == [(3,)]
-    full_refresh(spark.createDataFrame([], "a int"), path)
+    assert full_refresh(spark.createDataFrame([], "a int"), path) == 0
     assert spark.read.parquet(path).columns == ["a"] and spark.read.parquet(path).count() == 0
 
 
@@ -119,3 +119,23 @@ def test_corrected_sales_are_synced_again(spark):
     cursors = spark.createDataFrame([("sales_2026_01_01", dt.datetime(2026, 1, 1, 8))], CURSOR_SCHEMA)
     found = cursor_increment(spark.createDataFrame([row(8, 1.0), row(9, 2.0)], source), cursors, spark.createDataFrame([row(8, 1.0)], source))
     assert [r.sale_amount for r in found.collect()] == [2.0]
+
+
+def test_large_csv_files_are_split_unless_a_value_spans_lines(spark, tmp_path):
+    header = "warehouse_id,city,state\n"
+    plain = [(f"WH-{i}", 'the "old" town', None) for i in range(3000)]
+    folder = tmp_path / "files in a folder"
+    folder.mkdir()
+    (folder / "plain.csv").write_text(header + "".join(f'{w},"the ""old"" town",\n' for w, *_ in plain))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        rows = read_csv_snapshot(spark, str(folder), ("warehouse_id", "city", "state"))
+        assert rows.rdd.getNumPartitions() > 3
+        assert rows_of(rows.select("warehouse_id", "city", "state")) == sorted(plain)
+        # One more file, with a value over two lines.
+        (folder / "other file.csv").write_text(header + 'X1,"Upper\nTown",S\nX2,City,S\n')
+        rows = read_csv_snapshot(spark, str(folder), ("warehouse_id", "city", "state"))
+        assert rows_of(rows.select("warehouse_id", "city", "state")) == sorted(plain) + [("X1", "Upper\nTown", "S"), ("X2", "City", "S")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
