@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.tables import written
+
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
                      rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^>]*>", re.S | re.I)
@@ -34,13 +36,16 @@ CLUTTER_NAMES = frozenset("""ad ads advert adverts advertisement advertising ban
 disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related reply replies respond
 share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo search""".split())
 """Words in classes, ids and roles that mark parts beside the main text."""
+COMMENT_NAMES = frozenset("comment comments disqus reply replies respond".split())
+TEXT_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+"""Tags of single blocks of text: a name marks them only as a whole, so related does and related-work does not."""
 STATE_NAMES = frozenset("has no with without".split())
 """Words that tell of a name, such as has-sidebar, that it describes what an element holds."""
 
-NO_CLUTTER, FORM, NAMED, CLUTTER = range(4)
+NO_CLUTTER, FORM, NAMED, COMMENTS, CLUTTER = range(5)
 
-HOST_PARTS = 32
-"""Parts in which the pages of a host meet its path, so that no task reads a large host alone."""
+LARGE_HOSTS = 1000
+"""A host is large if it has more than this part of all pages: there are never more such hosts than this."""
 
 PARAGRAPH = 200
 """A page's own best text of this length, or of what is usual on its host, is not given up for one less than half as long."""
@@ -56,19 +61,18 @@ def _element(tag: str, attributes: str) -> tuple[str, int, bool]:
     clutter, main = CLUTTER if tag in CLUTTER_TAGS else FORM if tag == "form" else NO_CLUTTER, tag in MAIN_TAGS
     if not attributes:
         return tag, clutter, main
-    classes, named = [], False
+    classes = []
     for kind, *values in _NAMES.findall(attributes):
         value = "".join(values).lower()
         for name in value.split():
-            words = re.split(r"[^a-z]+", name)
-            named = named or not (CLUTTER_NAMES.isdisjoint(words) or not STATE_NAMES.isdisjoint(words))
+            words = [name] if tag in TEXT_TAGS else re.split(r"[^a-z]+", name)
+            if tag not in ("html", "body") and STATE_NAMES.isdisjoint(words) and not CLUTTER_NAMES.isdisjoint(words):
+                clutter = max(clutter, NAMED if COMMENT_NAMES.isdisjoint(words) else COMMENTS)
         if kind.lower() == "class":
             classes += re.sub(r"\d+", "", value).split()
         main = main or (kind.lower() == "role" and value == "main")
     if _HIDDEN.search(attributes):
         clutter = CLUTTER
-    elif named and tag not in ("html", "body"):
-        clutter = max(clutter, NAMED)
     return ".".join([tag, *sorted(set(classes))]), clutter, main
 
 
@@ -88,7 +92,8 @@ def _remove_clutter(elements: list[_Element], pieces: list[tuple[int, str]]) ->
 
     A form is none if it holds most of the page's text. An element with a name of
     clutter is none if it does and also is, or holds, what marks the main text;
-    an article that has such a name itself, such as a comment, marks nothing around it."""
+    an article that has such a name itself, such as a comment, marks nothing around it.
+    Nor is it if it holds most of the text of the article or main part around it, unless it is named for comments."""
     sure = [False] * len(elements)
     for i, element in enumerate(elements):
         sure[i] = element.clutter == CLUTTER or (i > 0 and sure[element.around])
@@ -98,11 +103,17 @@ def _remove_clutter(elements: list[_Element], pieces: list[tuple[int, str]]) ->
     for i in range(len(elements) - 1, 0, -1):
         element, around = elements[i], elements[elements[i].around]
         around.size += element.size
-        if element.main and not (element.clutter == NAMED and element.path[-1:] and element.path[-1].split(".")[0] == "article"):
+        if element.main and not (element.clutter in (NAMED, COMMENTS) and element.path[-1:] and element.path[-1].split(".")[0] == "article"):
             around.main = True
-    for element in elements[1:]:
+    article = [0] * len(elements)  # the nearest article or main part around each element
+    for i, element in enumerate(elements[1:], 1):
+        around = elements[element.around]
+        own = len(around.path) > len(elements[around.around].path) and around.path[-1].split(".")[0] in ("article", "main")
+        article[i] = element.around if own else article[element.around]
         most = element.size * 2 > elements[0].size
-        kept = element.clutter == NO_CLUTTER or (most and (element.clutter == FORM or (element.clutter == NAMED and element.main)))
+        most_of_article = article[i] > 0 and element.size * 2 > elements[article[i]].size
+        kept = (element.clutter == NO_CLUTTER or (most and (element.clutter == FORM or (element.clutter in (NAMED, COMMENTS) and element.main)))
+                or (most_of_article and element.clutter == NAMED))
         element.clutter = NO_CLUTTER if kept and elements[element.around].clutter == NO_CLUTTER else CLUTTER
 
 
@@ -248,9 +259,12 @@ def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     host = F.coalesce(F.lower(F.try_parse_url(F.col(url), F.lit("HOST"))), F.lit(""))
     named = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
     votes = named.select("host", "html").mapInArrow(_score, "host string, path string, score double")
-    winners = (votes.where("score > 0").groupBy("host", "path").agg(F.sum("score").alias("score"), F.avg("score").alias("usual"))
-               .groupBy("host").agg(F.max(F.struct("score", "path", "usual")).alias("best")).select("host", "best.path", "best.usual")
-               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))))
-    parted = named.withColumn("part", F.pmod(F.hash("page_id", "url"), F.lit(HOST_PARTS)))
-    schema = f"page_id {named.schema['page_id'].dataType.simpleString()}, url string, text string"
-    return parted.join(winners, ["host", "part"], "left").select("page_id", "url", "html", "path", "usual").mapInArrow(_extract, schema)
+    winners = written(votes.groupBy("host", "path").agg(F.sum("score").alias("score"), F.avg("score").alias("usual"), F.count("*").alias("pages"))
+                      .groupBy("host").agg(F.max(F.when(F.col("score") > 0, F.struct("score", "path", "usual"))).alias("best"), F.sum("pages").alias("pages"))
+                      .select("host", "best.path", "best.usual", "pages"), "host-paths")
+    # Pages of a large host learn its path where they are; of the others no host fills a task.
+    large = F.col("pages") > (winners.agg(F.sum("pages")).first()[0] or 0) / LARGE_HOSTS
+    hot = F.broadcast(winners.where(large))  # fewer than LARGE_HOSTS rows
+    others = named.join(hot.select("host"), "host", "left_anti").join(winners.where(~large), "host", "left")
+    told = named.join(hot, "host").unionByName(others).select("page_id", "url", "html", "path", "usual")
+    return told.mapInArrow(_extract, f"page_id {named.schema['page_id'].dataType.simpleString()}, url string, text string")

@@ -64,5 +64,15 @@ def test_wrappers_with_names_of_clutter_keep_the_article(spark):
     assert got == {i: "Headline\n" + text.strip() for i in range(len(bodies))}
 
 
+def test_parts_with_names_of_clutter_that_are_most_of_an_article(spark):
+    text = "Words of the story go on. " * 20
+    bodies = [f'<main><h1>Headline</h1><div class="ad-free-story">{text}</div></main>',
+              f'<article><h1>Headline</h1><p class="related-work">{text}<p class="related">More like this</article>',
+              f'<article><h1>Headline</h1><p>{text}<div class="widget">Vote now</div><div class=comments>{text * 3}</div></article>']
+    rows = [(i, f"https://{i}.example/", f"<body>{body}</body>") for i, body in enumerate(bodies)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "Headline\n" + text.strip() for i in range(len(bodies))}
+
+
 def test_empty_tables(spark):
     assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string, path string")).count() == 0
