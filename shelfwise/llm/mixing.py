@@ -95,6 +95,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, fl
     limits = written(plan.alias("p").join(last.alias("s"), same("p", "s"), "left").select(*(F.col(f"p.{c}") for c in levels), "whole", "stop"), "mixing")
     epoch = F.array(*(order(F.lit(e)) for e in range(max_epochs)))
     # No stop: the rest of the budget is nothing beyond whole epochs, or takes all.
-    epochs = F.col("whole") + F.when((F.col("whole") < max_epochs) & (F.get(epoch, F.col("whole")) < F.col("stop")), 1).otherwise(0)
+    whole = F.col("l.whole")  # documents may have columns of these names
+    epochs = whole + F.when((whole < max_epochs) & (F.get(epoch, whole) < F.col("l.stop")), 1).otherwise(0)
     return (docs.alias("d").join(limits.alias("l"), same("d", "l")).withColumn("epochs", epochs.cast("int")).where("epochs > 0")
             .select("d.*", n_words.alias("n_words"), "epochs"))

@@ -68,3 +68,5 @@ def test_each_source_takes_the_longest_beginning_of_its_share(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, again.collect()))
     assert mix_sources(frame, LEVELS, {}, max_epochs=1).count() == len(rows)
     assert mix_sources(frame.limit(0), LEVELS, {}).count() == 0
+    named = frame.withColumns({c: F.lit("x") for c in ("stop", "whole", "held", "share", "place", "part", "rest")})
+    assert mix_sources(named, LEVELS, {}, max_epochs=1).where("stop = 'x' and whole = 'x'").count() == len(rows)
