@@ -25,6 +25,7 @@ MODEL_ORDER = (
     "warehouse_daily_metrics", "warehouse_efficiency",
     "sales_demand_metrics", "sales_demand_metrics_compat", "regional_sales_demand",
     "regional_sales_demand_compat",
+    "plan_replenishment", "trace_multiplied_facts",
     "check_not_null", "check_unique", "check_accepted_values", "check_relationships",
 )
 

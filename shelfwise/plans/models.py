@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import (deliveries, demand, dimensions, enrich, facts, quality, staging,
+from shelfwise.operators import (deliveries, demand, dimensions, enrich, facts, multiplied_facts, quality, replenishment, staging,
                                  stockouts, turnover, warehouses)
 from shelfwise.operators.broadcast import broadcast_if_bounded
 from shelfwise.sources.raw import RawTables
@@ -221,6 +221,16 @@ class StarModels:
         return turnover.regional_stock_turnover(self.raw.inventory_snapshots, self.stage_sales, self.dim_warehouses,
                                                 self.dim_stores)
 
+    @cached_property
+    def plan_replenishment(self) -> DataFrame:
+        return replenishment.plan_replenishment(self.raw.inventory_snapshots, self.stage_shipments)
+
+    @cached_property
+    def trace_multiplied_facts(self) -> DataFrame:
+        return multiplied_facts.trace_multiplied_facts(
+            {"inventory": self.stage_inventory, "shipments": self.stage_shipments, "sales": self.stage_sales},
+            {"products": self.dim_products, "warehouses": self.dim_warehouses, "stores": self.dim_stores})
+
     @cached_property
     def approx_active_stores(self) -> DataFrame:
         return demand.approx_active_stores(self.enrich_sales)
@@ -481,3 +491,13 @@ def regional_stock_turnover(spark: SparkSession, root: str) -> DataFrame:
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Child keys without a parent across the star schema."""
     return models_at(spark, root).check_relationships
+
+
+def plan_replenishment(spark: SparkSession, root: str) -> DataFrame:
+    """Current stock per product and warehouse, how long it lasts, and the units to order now."""
+    return models_at(spark, root).plan_replenishment
+
+
+def trace_multiplied_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension entries with several rows, and how far they inflate facts."""
+    return models_at(spark, root).trace_multiplied_facts
