@@ -57,8 +57,8 @@ def test_no_window_runs_in_a_single_partition(spark, data_dir, name):
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
-            # Only the spread rank's per-task counts (one row per range partition) meet in one task.
-            assert "keys=[_rk_task" in lines[i + 1], line
+            # Only the ranks' counts per bucket of keys (some thousands of rows at any size) meet in one task.
+            assert "keys=[_bucket" in lines[i + 1], line
 
 
 def test_relationships_scan_each_fact_once(models):
