@@ -41,3 +41,20 @@ def test_marts_equal_sql_over_latest_loads_however_runs_are_cut(spark, data_dir,
         expected = con.execute(model_statement(name, latest_loads=True))
         fact = spark.read.parquet(lake.path("facts", name)).select(*(d[0] for d in expected.description))
         assert rows_of(fact) == as_multiset(expected.fetchall()), name
+
+
+def test_new_rows_are_read_once_for_enriched_tables_and_facts(spark, data_dir, tmp_path):
+    raw = RawTables(spark, f"{data_dir}/odd")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    sales = raw.sales_transactions.limit(40).localCheckpoint()
+    new = RawView(raw, inventory_snapshots=raw.inventory_snapshots.limit(10), shipments_landed=raw.shipments_landed.limit(10),
+                  sales_transactions=sales.where(counted.asNondeterministic()("transaction_id")))
+    for runs in (1, 2):
+        merge_new_loads(spark, new, Lake(str(tmp_path)))
+        assert read.value == runs * sales.count()
