@@ -120,14 +120,26 @@ def fit(confirmed: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return Classifier(chosen, weights.astype(float), float(start))
 
 
-def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in text_slices(batch.column("text")):
-            rows, hashes = evidence(texts)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(texts)))]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))
-            part = batch.slice(texts.first_row, len(texts))
-            yield pa.record_batch([part.column("confirmed"), part.column("part"), lists], ["confirmed", "part", "words"])
+WORD_LISTS = "confirmed boolean, part int, place array<long>, words array<long>"
+
+
+def _word_lists(chosen: np.ndarray | None = None):
+    """The features of each text, of the chosen ones if given, and its place among others: how many it has, and the first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                rows, hashes = evidence(texts)
+                ends = np.searchsorted(rows, np.arange(len(texts) + 1)).tolist()
+                places = [[end - start, *hashes[start:min(end, start + 8)].tolist()] for start, end in zip(ends, ends[1:])]
+                if chosen is not None:
+                    known = np.isin(hashes, chosen)
+                    rows, hashes = rows[known], hashes[known]
+                    ends = np.searchsorted(rows, np.arange(len(texts) + 1))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))
+                part = batch.slice(texts.first_row, len(texts))
+                yield pa.record_batch([part.column("confirmed"), part.column("part"), pa.array(places, pa.list_(pa.int64())), lists],
+                                      ["confirmed", "part", "place", "words"])
+    return run
 
 
 def _find_features(words: np.ndarray):
@@ -181,20 +193,19 @@ def train(confirmed: DataFrame, unlabelled: DataFrame, prior: float, text: str =
     every = F.explode(F.sequence(F.lit(0), F.lit(CLASSIFIERS - 1)))
     toxic = chosen(confirmed, MAX_CONFIRMED, True).withColumn("part", F.lit(-1))
     texts = (toxic.union(chosen(unlabelled, MAX_UNLABELLED * CLASSIFIERS, False).withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(CLASSIFIERS)).cast("int"))))
-    lists = "confirmed boolean, part int, words array<long>"
-    known = toxic.mapInArrow(_word_lists, lists).select("words").toArrow()["words"].combine_chunks()
+    known = toxic.mapInArrow(_word_lists(), WORD_LISTS).select("words").toArrow()["words"].combine_chunks()
     candidates, positive = np.unique(known.flatten().to_numpy().view(np.uint64), return_counts=True)
     candidates, positive = candidates[positive >= 3], positive[positive >= 3]
     rest, n_rest = count_features(unlabelled.select(F.col(text).alias("text")), candidates)
     features = choose_features(candidates, positive, len(known), rest, n_rest)
 
-    words = texts.mapInArrow(_word_lists, lists)
+    words = texts.mapInArrow(_word_lists(features), WORD_LISTS)
     parts = words.where("part >= 0").union(words.where("part < 0").withColumn("part", every))
 
     def fit_part(rows: pd.DataFrame) -> pd.DataFrame:
         # The order in which rows arrive must not matter.
         lists = [np.asarray(w, np.int64).view(np.uint64) for w in rows["words"]]
-        order = sorted(range(len(lists)), key=lambda i: (len(lists[i]), lists[i][:8].tolist()))
+        order = sorted(range(len(lists)), key=lambda i: rows["place"].iat[i].tolist())
         model = fit([lists[i] for i in order if rows["confirmed"].iat[i]], [lists[i] for i in order if not rows["confirmed"].iat[i]], prior, features)
         return pd.DataFrame({"words": [model.words.view(np.int64).tolist()], "weights": [model.weights.tolist()], "start": [model.start]})
 

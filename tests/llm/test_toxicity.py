@@ -3,6 +3,9 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from shelfwise.llm.queries import toxicity_scores
 from shelfwise.llm import toxicity
 from shelfwise.llm.toxicity import score_toxicity, train
@@ -37,6 +40,15 @@ def test_features_are_chosen_by_all_unlabelled_texts(spark, monkeypatch):
     assert len(set(chosen)) == 1 and len(chosen[0]) == 4
 
 
+def test_lists_for_training_hold_chosen_features_only():
+    batch = pa.record_batch({"text": ["one two three", None, "two four"], "confirmed": [True, False, False], "part": pa.array([-1, 0, 1], pa.int32())})
+    every, = toxicity._word_lists()([batch])
+    shared = np.intersect1d(*(every["words"][i].values.to_numpy() for i in (0, 2))).view(np.uint64)
+    few, = toxicity._word_lists(shared)([batch])
+    assert len(shared) == 1 and few["words"].to_pylist() == [[int(shared[0])], [], [int(shared[0])]]
+    assert few["place"].equals(every["place"]) and [p[0] for p in few["place"].to_pylist()] == [3, 0, 2]
+
+
 def test_held_out_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(os.path.join(root, "labels.parquet"))
