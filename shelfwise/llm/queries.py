@@ -19,7 +19,7 @@ from shelfwise.llm.pages import extract_pages
 from shelfwise.llm.quality import judge_quality
 from shelfwise.llm.repeats import remove_repeats
 from shelfwise.llm.token_trees import recount_edited
-from shelfwise.llm.toxicity import score_toxicity, train
+from shelfwise.llm.toxicity import confirmed_texts, score_toxicity, train
 from shelfwise.workspace import new_run_dir
 
 LANGUAGE_WEIGHTS = {"src/en": 0.55, "src/de": 0.15, "src/fr": 0.15, "src/es": 0.15}
@@ -100,7 +100,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     seen = docs.where(_fold(3) != 1)
     labels = read_table(spark, root, "labels").where(_fold(3) != 1).where("toxic is not null")
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    classifiers = train(seen.join(labels.where("toxic = 1"), "doc_id", "left_semi"), seen, prior)
+    classifiers = train(confirmed_texts(seen, labels.where("toxic = 1")), seen, prior)
     scored = score_toxicity(docs, classifiers)
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,6 +177,24 @@ def count_features(texts: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int
     return total[:-1], int(total[-1])
 
 
+def _place() -> Column:
+    """Where a text lies among all, from 0 to 1, by its hash."""
+    return F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+
+
+def confirmed_texts(docs: DataFrame, toxic: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Texts of the documents whose key is in ``toxic``, as many as training takes at most.
+
+    They are chosen by keys and hashes alone: only a few keys are sent to where the
+    texts are, which never cross the network, however many labels there are."""
+    docs = docs.select(key, F.col(text).alias("text")).where("text is not null")
+    found = docs.join(toxic.select(key), key, "left_semi").count()
+    docs = docs.where(_place() < MAX_CONFIRMED / max(found, 1))
+    keys = (docs.select(key, F.xxhash64("text").alias("_hash")).join(toxic.select(key), key, "left_semi")
+            .groupBy("_hash").agg(F.min(key).alias(key)).select(key))
+    return docs.join(F.broadcast(keys), key, "left_semi").select(F.col("text").alias(text))
+
+
 def train(confirmed: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text") -> list[Classifier]:
     """Classifiers from confirmed toxic texts and unlabelled ones, of which a share ``prior`` is toxic.
 
@@ -186,9 +204,8 @@ def train(confirmed: DataFrame, unlabelled: DataFrame, prior: float, text: str =
     prior = min(max(prior, 1e-3), 0.5)
 
     def chosen(frame: DataFrame, most: int, label: bool) -> DataFrame:
-        place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
         frame = frame.select(F.col(text).alias("text")).where("text is not null")
-        return frame.where(place < most / max(frame.count(), 1)).distinct().select("text", F.lit(label).alias("confirmed"))
+        return frame.where(_place() < most / max(frame.count(), 1)).distinct().select("text", F.lit(label).alias("confirmed"))
 
     every = F.explode(F.sequence(F.lit(0), F.lit(CLASSIFIERS - 1)))
     toxic = chosen(confirmed, MAX_CONFIRMED, True).withColumn("part", F.lit(-1))

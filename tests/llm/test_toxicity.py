@@ -2,12 +2,13 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 
+from shelfwise.llm import queries, toxicity
 from shelfwise.llm.queries import toxicity_scores
-from shelfwise.llm import toxicity
 from shelfwise.llm.toxicity import score_toxicity, train
 
 
@@ -49,6 +50,34 @@ def test_lists_for_training_hold_chosen_features_only():
     assert few["place"].equals(every["place"]) and [p[0] for p in few["place"].to_pylist()] == [3, 0, 2]
 
 
+def test_texts_stay_where_they_are_however_many_labels_there_are(spark, tmp_path, monkeypatch, capsys):
+    # Invented texts; ids and texts repeat.
+    rows = [(i % 350, None if i % 50 == 9 else f"text {i % 200}") for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 2)) for i in range(350)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    seen = []
+
+    def train(confirmed, unlabelled, prior):
+        confirmed.explain("formatted")
+        seen.append((capsys.readouterr().out, {r.text for r in confirmed.collect()}))
+        return [toxicity.fit([], [], prior, np.zeros(0, np.uint64))]
+
+    monkeypatch.setattr(queries, "train", train)
+    monkeypatch.setattr(toxicity, "MAX_CONFIRMED", 40, raising=False)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        toxicity_scores(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    (plan, texts), = seen
+    moved = re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+\]: (.*)", plan)
+    assert moved and not any("text#" in columns for columns in moved)
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet")).where("crc32(cast(doc_id as string)) % 3 != 1 and doc_id % 2 = 1 and text is not null")
+    share = 40 / docs.count()
+    assert texts == {r.text for r in docs.where(f"pmod(xxhash64(text), 1 << 30) / (1 << 30) < {share!r}D").collect()} and texts
+
+
 def test_held_out_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(os.path.join(root, "labels.parquet"))
