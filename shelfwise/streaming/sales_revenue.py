@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.staging import SALES_BUSINESS_COLUMNS
 from shelfwise.sinks.upsert import upsert_partitioned
+from shelfwise.streaming.listing import list_in_few_tasks
 
 SALES_SOURCE_SCHEMA = (
     "transaction_id string, store_id string, product_id string, quantity_sold bigint, "
@@ -45,6 +46,7 @@ def _merge_batch(spark: SparkSession, table_path: str):
 def start_daily_revenue(spark: SparkSession, sales_stream: DataFrame, table_path: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run the revenue stream; each micro-batch upserts the changed day-store totals."""
+    list_in_few_tasks(spark)
     writer = (daily_store_revenue(sales_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_merge_batch(spark, table_path)))

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import time
 
+from shelfwise.streaming import shipment_files
 from shelfwise.streaming.sales_revenue import (SALES_SOURCE_SCHEMA, daily_store_revenue, read_revenue,
                                                start_daily_revenue)
 from shelfwise.streaming.shipment_files import shipment_file_stream
@@ -94,3 +95,19 @@ def test_files_that_arrive_late_are_read(spark, tmp_path):
         (shipment_file_stream(spark, str(root)).select("path").writeStream.format("parquet")
          .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start(out).awaitTermination())
     assert spark.read.parquet(out).count() == 2
+
+
+def test_many_small_files_are_listed_in_few_tasks(spark, tmp_path):
+    # The shipment files are made up for the test.
+    source = tmp_path / "source"
+    source.mkdir()
+    for i in range(50):
+        (source / f"{i}").mkdir()
+        (source / f"{i}" / "shipments_2026-07-01.json").write_text(f'[{{"shipment_id": "S{i}"}}]')
+    state = spark.createDataFrame([("2026-06-30", [])], "last_processed_date string, failed_dates array<string>")
+    query = shipment_files.start_shipment_stream(spark, str(source), state, str(tmp_path / "landed"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert shipment_files.read_landed(spark, str(tmp_path / "landed")).count() == 50
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert 1 < max(s.numTasks for s in stages if s) <= 32
