@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import time
 
-from shelfwise.streaming import shipment_files
+from shelfwise.streaming import shipment_files, stockout_events
 from shelfwise.streaming.sales_revenue import (SALES_SOURCE_SCHEMA, daily_store_revenue, read_revenue,
                                                start_daily_revenue)
 from shelfwise.streaming.shipment_files import shipment_file_stream
@@ -97,7 +97,15 @@ def test_files_that_arrive_late_are_read(spark, tmp_path):
     assert spark.read.parquet(out).count() == 2
 
 
+def most_tasks(spark, query):
+    """Tasks of the largest stage that a query ran."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    return max(s.numTasks for s in stages if s)
+
+
 def test_many_small_files_are_listed_in_few_tasks(spark, tmp_path):
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
     # The shipment files are made up for the test.
     source = tmp_path / "source"
     source.mkdir()
@@ -108,6 +116,18 @@ def test_many_small_files_are_listed_in_few_tasks(spark, tmp_path):
     query = shipment_files.start_shipment_stream(spark, str(source), state, str(tmp_path / "landed"), str(tmp_path / "checkpoint"))
     query.awaitTermination()
     assert shipment_files.read_landed(spark, str(tmp_path / "landed")).count() == 50
-    tracker = spark.sparkContext.statusTracker()
-    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
-    assert 1 < max(s.numTasks for s in stages if s) <= 32
+    assert 1 < most_tasks(spark, query) <= 32
+
+
+def test_many_snapshot_files_are_listed_in_few_tasks(spark, tmp_path, monkeypatch):
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    # The snapshots are made up for the test: one in each of 50 files.
+    rows = spark.range(50).selectExpr("concat('P', id) product_id", "'WH-1' warehouse_id", "'2026-01-01' snapshot_date", "id day")
+    rows.repartition(50, "day").write.partitionBy("day").parquet(str(tmp_path / "source"))
+    seen = []
+    monkeypatch.setattr(stockout_events, "refresh_stockouts", lambda spark, raw, rows, lake, run: seen.append(rows.count()))
+    stream = (spark.readStream.schema(stockout_events.INVENTORY_SOURCE_SCHEMA).option("recursiveFileLookup", "true")
+              .parquet(str(tmp_path / "source")))
+    query = stockout_events.start_stockout_stream(spark, stream, None, None, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert seen == [50] and 1 < most_tasks(spark, query) <= 32
